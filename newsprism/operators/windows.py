@@ -80,3 +80,34 @@ def retain(state: DataFrame, latest, seconds: int = RETENTION_SECONDS) -> DataFr
     return state.where(
         F.unix_micros(latest) - F.unix_micros(F.col("window_start")) <= seconds * 1_000_000
     )
+
+
+MENTION_ARRAY = "array<struct<url:string,sentiment:double>>"
+
+
+def collect_windows(mentions: DataFrame, seconds: int = 1800) -> DataFrame:
+    """Per epoch-aligned window, region and entity: all (url, sentiment) pairs, sorted.
+
+    Repeated (url, sentiment) pairs are counted before the shuffle and expanded
+    after it, so a hot entity ships one row per distinct pair instead of one
+    per mention. Rows without a timestamp belong to no window.
+    """
+    from newsprism.functions.times import window_start
+    step = seconds * 1_000_000
+    timed = mentions.where(F.col("timestamp").isNotNull()).withColumn(
+        "window_start", window_start(F.col("timestamp"), seconds))
+    pairs = timed.groupBy("window_start", "region", "entity", "url", "sentiment").agg(
+        F.count(F.lit(1)).alias("_n"))
+    grouped = pairs.groupBy("window_start", "region", "entity").agg(
+        F.sort_array(F.collect_list(F.struct("url", "sentiment", "_n"))).alias("_pairs"),
+        F.sum("_n").cast("long").alias("n_mentions"))
+    expanded = F.flatten(F.transform(
+        "_pairs",
+        lambda p: F.array_repeat(F.struct(p["url"].alias("url"), p["sentiment"].alias("sentiment")),
+                                 p["_n"].cast("int"))))
+    return grouped.select(
+        "window_start",
+        F.timestamp_micros(F.unix_micros("window_start") + step).alias("window_end"),
+        "region", "entity",
+        expanded.cast(MENTION_ARRAY).alias("mentions"),
+        "n_mentions")
