@@ -60,25 +60,25 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     local-mode session without that setting gets a folder of its own, which is
     then recorded in the session so later runs share it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="newsprism-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="newsprism-"))
+        base = sc.getCheckpointDir()
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def local_session(app_name: str = "newsprism", cores: int = 8,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the pipeline expects (UTC, AQE on, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -149,8 +149,10 @@ def rolling_report_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 WINDOW_LINES_PARSED_SQL = """
 WITH objects AS (
   SELECT batch_id, file, line_no,
-         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j,
-         json_valid(line) AND json_type(line) = 'OBJECT' AS is_object
+         CASE WHEN CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END
+              THEN line END AS j,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)
+           AS is_object
   FROM window_lines
 )
 SELECT batch_id, file, line_no,

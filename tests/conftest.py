@@ -12,12 +12,9 @@ def tables_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(app_name="newsprism-tests", cores=8, shuffle_partitions=8)
+    session = local_session(app_name="newsprism-tests", cores=8, shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="newsprism-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="newsprism-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
