@@ -62,3 +62,7 @@ def assert_same_rows(spark_rows, duck_rows):
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+def rows_of_python(rows):
+    return [tuple(_norm(x) for x in r) for r in rows]
