@@ -102,14 +102,7 @@ def mention_sentiment(articles: DataFrame, res: LanguageResources) -> DataFrame:
     """
     sents = sentences(articles)
     keep = _carry(sents, ["text", "start", "end", "sentence_idx"])
-    stop = (f"coalesce(try_element_at({res.stop_words_sql()}, lang), "
-            f"cast(array() as array<string>))")
-    trimmed = tx.trim_unicode("c.text")
-    valid_cands = F.expr(
-        f"filter(transform({tx.matches_with_starts('text', tx.ENTITY_CANDIDATE)}, "
-        f"c -> named_struct('start', c.start, 'entity', {trimmed})), "
-        f"c -> c.entity != '' AND {tx.is_alphabetic_entity('c.entity')} "
-        f"AND NOT array_contains({stop}, lower(c.entity)))")
+    valid_cands = F.expr(valid_candidates_sql(res))
     with_cands = sents.withColumn("_vc", valid_cands).where(F.size("_vc") > 0)
     scored = with_cands.withColumn("_pol", polarity_column(res))
     return scored.select(
@@ -118,6 +111,149 @@ def mention_sentiment(articles: DataFrame, res: LanguageResources) -> DataFrame:
              F.col("_m.entity").alias("entity"), F.col("_pol").alias("sentiment"))
 
 
+def valid_candidates_sql(res: LanguageResources, text: str = "text", lang: str = "lang") -> str:
+    """SQL: array<struct<start,entity>> of the valid, trimmed entity candidates of a sentence."""
+    stop = (f"coalesce(try_element_at({res.stop_words_sql()}, {lang}), "
+            f"cast(array() as array<string>))")
+    trimmed = tx.trim_unicode("c.text")
+    return (
+        f"filter(transform({tx.matches_with_starts(text, tx.ENTITY_CANDIDATE)}, "
+        f"c -> named_struct('start', c.start, 'entity', {trimmed})), "
+        f"c -> c.entity != '' AND {tx.is_alphabetic_entity('c.entity')} "
+        f"AND NOT array_contains({stop}, lower(c.entity)))")
+
+
+def polarity_sql(res: LanguageResources, text: str = "text", lang: str = "lang") -> str:
+    lexicon = (f"coalesce(try_element_at({res.lexicon_sql()}, {lang}), "
+               f"cast(map() as map<string,int>))")
+    negators = (f"coalesce(try_element_at({res.negators_sql()}, {lang}), "
+                f"cast(array() as array<string>))")
+    return tx.polarity(tx.words(text), lexicon, negators)
+
+
+def register_mention_function(spark, res: LanguageResources,
+                              name: str = "entity_mentions_scored") -> str:
+    """Register a SQL table function giving an article's scored mentions.
+
+    ``name(body, region, url, ts)`` returns (start, entity, sentiment, url,
+    region, timestamp): the same rows as ``mention_sentiment`` for that article,
+    computed by the same native expressions. Use it laterally, e.g.
+    ``SELECT a.id, m.* FROM articles a, LATERAL name(a.body, a.region, a.url, a.timestamp) m``.
+    """
+    from newsprism.config import EXCLUDED_REGIONS, LANGUAGE_BY_REGION, DEFAULT_LANGUAGE
+    lang = "CASE " + " ".join(f"WHEN region = {tx.lit(r)} THEN {tx.lit(l)}"
+                              for r, l in LANGUAGE_BY_REGION.items())
+    lang += f" ELSE {tx.lit(DEFAULT_LANGUAGE)} END"
+    excluded = ", ".join(tx.lit(r) for r in EXCLUDED_REGIONS)
+    spark.sql(f"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(body STRING, region STRING, url STRING, ts TIMESTAMP)
+RETURNS TABLE (start INT, entity STRING, sentiment DOUBLE, url STRING, region STRING,
+               timestamp TIMESTAMP)
+RETURN
+  WITH a AS (
+    SELECT {lang} AS lang, {tx.sentence_parts(tx.clean_body('body'))} AS parts
+    WHERE body IS NOT NULL AND body != '' AND region IS NOT NULL AND region NOT IN ({excluded})
+  ), s AS (
+    SELECT lang, explode(zip_with(parts, {tx.part_starts('parts')},
+                                  (p, st) -> named_struct('text', p, 'start', st))) AS x
+    FROM a
+  ), c AS (
+    SELECT lang, x.text AS text, x.start AS start, {valid_candidates_sql(res)} AS vc FROM s
+  ), d AS (
+    SELECT start, {polarity_sql(res)} AS pol, vc FROM c WHERE size(vc) > 0
+  ), e AS (
+    SELECT start, pol, explode(vc) AS v FROM d
+  )
+  SELECT CAST(start + v.start AS INT) AS start, v.entity AS entity, pol AS sentiment,
+         url, region, ts AS timestamp
+  FROM e
+""")
+    return name
+
+
+def tag_with_model(articles: DataFrame, tagger_factory, res: LanguageResources) -> DataFrame:
+    """Mentions from a caller-supplied per-language entity model, scored by their sentences.
+
+    ``tagger_factory(lang)`` returns a callable mapping a cleaned body to an
+    iterable of (start, text) mentions with code-point offsets; it is built at
+    most once per language in each Python worker and applied to Arrow batches
+    of bodies. Its mentions are trimmed and filtered like candidates, placed by
+    the as-of rule on the article's sentences and scored with the sentence
+    polarity. Everything except the model call stays in native expressions.
+    """
+    import pandas as pd
+    from pyspark.sql.functions import PandasUDFType, pandas_udf
+
+    cache = {}
+
+    def run_model(bodies, langs):
+        out = []
+        for body, lang in zip(bodies, langs):
+            if body is None:
+                out.append([])
+                continue
+            if lang not in cache:
+                cache[lang] = tagger_factory(lang)
+            out.append([{"start": int(s), "text": t} for s, t in cache[lang](body)])
+        return pd.Series(out)
+
+    run_model = pandas_udf(run_model, "array<struct<start:int,text:string>>",
+                           PandasUDFType.SCALAR)
+
+    keep = _carry(articles, ["body"])
+    clean = F.expr(tx.clean_body("body"))
+    parts = F.expr(tx.sentence_parts("_clean"))
+    staged = articles.where(F.col("body").isNotNull() & (F.col("body") != "")).select(
+        *keep, clean.alias("_clean")).withColumn("_parts", parts)
+    staged = staged.withColumn("_starts", F.expr(tx.part_starts("_parts")))
+    staged = staged.withColumn("sentence_ends", F.expr(
+        "zip_with(_starts, _parts, (s, p) -> s + length(p))"))
+    staged = staged.withColumn("_pols", F.expr(
+        f"transform(_parts, text -> {polarity_sql(res)})"))
+    tagged = staged.withColumn("_m", run_model(F.col("_clean"), F.col("lang")))
+    mentions = tagged.select(*keep, "sentence_ends", "_pols", F.explode("_m").alias("_x")).select(
+        *keep, "sentence_ends", "_pols", F.col("_x.start").alias("start"),
+        F.col("_x.text").alias("entity"))
+    checked = filter_entities(mentions, res).where("valid").drop("valid")
+    placed = checked.withColumn("sentence_idx", F.size(F.filter(
+        "sentence_ends", lambda e: e < F.col("start"))).cast("int")).where(
+        F.col("sentence_idx") < F.size("sentence_ends"))
+    return placed.select(*keep, "start", "entity", "sentence_idx",
+                         F.get("_pols", F.col("sentence_idx")).alias("sentiment"))
+
+
+def gazetteer_tagger(names_by_lang: dict):
+    """A tagger factory from known names per language: leftmost-longest whole-word matches."""
+    def factory(lang):
+        import ahocorasick
+        import regex
+        edge = regex.compile(r"[\p{L}\p{N}]")
+        auto = ahocorasick.Automaton()
+        for n in names_by_lang.get(lang, ()):
+            if n:
+                auto.add_word(n, n)
+        if len(auto) == 0:
+            return lambda body: []
+        auto.make_automaton()
+
+        def tag(body):
+            out, pos = [], 0
+            hits = sorted(((end - len(n) + 1, -len(n), n) for end, n in auto.iter(body)))
+            for start, neg_len, n in hits:
+                stop = start - neg_len
+                if start < pos:
+                    continue
+                if start > 0 and edge.match(body[start - 1]):
+                    continue
+                if stop < len(body) and edge.match(body[stop]):
+                    continue
+                out.append((start, n))
+                pos = stop
+            return out
+        return tag
+    return factory
+
+
 def assign_sentences(mentions: DataFrame) -> DataFrame:
     """As-of assignment: sentence_idx = first sentence whose end is at or after the start.
 

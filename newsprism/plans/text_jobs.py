@@ -130,3 +130,29 @@ def model_sentence_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
     s = tx.sentences(a)
     return s.select(*KEYS, "sentence_idx", tx.pooled_polarity_column(res).alias("polarity"))
+
+
+def mention_udtf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored mentions through the SQL table function, called laterally on each decoded record."""
+    import uuid
+    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
+    fn = tx.register_mention_function(spark, res)
+    view = f"decoded_records_{uuid.uuid4().hex[:8]}"
+    use_utc(spark)
+    msg.decode(read_table(spark, tables_dir, "news_messages")).createOrReplaceTempView(view)
+    return spark.sql(f"""
+        SELECT r.partition, r.offset, m.start, m.entity, m.sentiment, m.url, m.region, m.timestamp
+        FROM {view} r, LATERAL {fn}(r.body, r.region, r.url, r.timestamp) m""")
+
+
+def mention_custom_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions from a per-language model (here: the gazetteer as an Aho-Corasick automaton).
+
+    Any model with the same calling convention can be passed to
+    ``operators.text.tag_with_model``; its mentions feed sentence scoring.
+    """
+    res = _res(spark, tables_dir)
+    a = articles(spark, tables_dir).select(*KEYS, "body", "lang", "url", "region", "timestamp")
+    factory = tx.gazetteer_tagger({k: sorted(v) for k, v in res.gazetteer.items()})
+    return tx.tag_with_model(a, factory, res).select(
+        *KEYS, "start", "entity", "sentence_idx", "sentiment", "url", "region", "timestamp")

@@ -119,3 +119,24 @@ def test_golden_text_case(spark):
 def test_long_capitalised_run(spark):
     a = spark.createDataFrame([(1, "Orre " * 20000, "en")], "id int, body string, lang string")
     assert tx.entity_candidates(tx.sentences(a)).count() == 5000
+
+
+def test_udtf_equals_mention_sentiment(spark, sf001):
+    assert_same_rows(rows_of_spark(T.mention_udtf(spark, sf001)),
+                     rows_of_spark(T.mention_sentiment(spark, sf001)))
+
+
+def test_custom_tagger_follows_gazetteer(spark, sf001):
+    res = load_resources(spark, sf001)
+    got = rows_of_spark(T.mention_custom_tagger(spark, sf001).select(
+        "partition", "offset", "start", "entity"))
+    arts = T.articles(spark, sf001).collect()
+    expected = []
+    for a in arts:
+        if not a.body:
+            continue
+        sents = B.sentences(a.body)
+        for s, n in B.gazetteer(a.body, res.gazetteer.get(a.lang, set())):
+            if B.valid(n, a.lang, res.stop_words) and any(x[2] >= s for x in sents):
+                expected.append((a.partition, a.offset, s, n.strip()))
+    assert_same_rows(got, expected)
