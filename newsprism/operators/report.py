@@ -79,13 +79,17 @@ def display_country(region) -> F.Column:
 
 def wordcloud_weights(report: DataFrame, low: float = WEIGHT_MIN,
                       high: float = WEIGHT_MAX) -> DataFrame:
-    """Map each entity's article count linearly onto [low, high] within its region."""
-    w = Window.partitionBy("region")
-    lo = F.min("value").over(w)
-    hi = F.max("value").over(w)
+    """Map each entity's article count linearly onto [low, high] within its region.
+
+    The per-region bounds come from an aggregate combined map-side and are
+    joined back (one row per region, broadcast by adaptive execution when
+    small), so a region holding most entities is never gathered in one task.
+    """
+    bounds = report.groupBy("region").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     weight = F.when(hi == lo, F.lit((low + high) / 2.0)).otherwise(
         F.lit(low) + F.lit(high - low) * (F.col("value") - lo) / (hi - lo))
-    return report.select(
+    return report.join(bounds, "region").select(
         "region", "entity", display_country(F.col("region")).alias("country"),
         "value", weight.cast("double").alias("weight"))
 
