@@ -29,11 +29,12 @@ from newsprism.llm.storage import stored
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 
-# Two sets of similarity 0.8 miss each other in all bands once in eight million times.
-BANDS = 40
-BAND_ROWS = 5
+# Sets of similarity 0.8 miss each other in all bands in 8 of a million cases. Those that only share
+# a common passage, of similarity 0.2, meet in one of 6,000.
+BANDS = 64
+BAND_ROWS = 8
 
-_MOST_CELLS = 1 << 18
+_MOST_CELLS = 1 << 16
 
 
 def shingle_sets(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
