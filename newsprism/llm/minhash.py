@@ -7,7 +7,7 @@ coordinates of a band are candidates; their links are confirmed on the full sets
 
 Documents with the same set are one class, so copies never make pairs. Within a band's bucket
 every class is compared with the bucket's first. What this leaves in different components is then
-compared across them, so no link inside a bucket is lost.
+looked up across them, so no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ LEAST_SIMILARITY = 0.8
 BANDS = 64
 BAND_ROWS = 8
 
+# Classes that a task holds at once when it compares those of different components.
+BLOCK_CLASSES = 4096
+
 _MOST_CELLS = 1 << 16
 
 
@@ -141,15 +144,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_similarity: float) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = []
+            linked = []
             for one, other in zip(batch.column(2), batch.column(3)):
                 one = np.frombuffer(one.as_buffer(), np.uint64)
                 other = np.frombuffer(other.as_buffer(), np.uint64)
                 both = np.concatenate([one, other])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                alike.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
+                linked.append(100 * common >= percent * (len(both) - common))
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     def of(name: str) -> DataFrame:
         return sets.select(F.col("class").alias(f"class_{name}"),
@@ -188,10 +191,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     sets = stored(_full_sets(docs, sketches, pairs, shingle_words), "shingle-sets")
     links = stored(_confirmed(pairs, sets, least_similarity), "similar")
     groups = components(links)
-    apart = _apart(together, groups, pairs)
-    more = stored(_confirmed(apart, sets, least_similarity), "similar")
+    more = stored(_across(together, groups, sets, least_similarity), "across")
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        groups = components(links.select("a", "b").unionByName(more))
     named = (sketches.join(groups, F.col("class") == F.col("node"), "left")
              .select("doc_id", "tag", "n_shingles",
                      F.coalesce("component", "class").alias("group")))
@@ -206,20 +208,77 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
          & (F.col("tag") == F.col("least.tag"))).alias("kept"))
 
 
-def _apart(together: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, stand in different components and are not compared yet."""
-    placed = together.join(groups, F.col("class") == F.col("node"), "left").select(
-        "band", "class", F.coalesce("component", "class").alias("component"))
-    mixed = (placed.groupBy(F.col("band").alias("mixed_band"))
-             .agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least != most").select("mixed_band"))
-    placed = stored(placed.join(mixed, F.col("band") == F.col("mixed_band"), "left_semi"), "mixed")
-    one = placed.select("band", F.col("class").alias("a"), F.col("component").alias("of_a"))
-    other = placed.select(F.col("band").alias("band_b"), F.col("class").alias("b"),
-                          F.col("component").alias("of_b"))
-    return stored(one.join(other, (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b"))
-                           & (F.col("of_a") != F.col("of_b")))
-                  .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
+def _across(together: DataFrame, groups: DataFrame, sets: DataFrame, least_similarity: float
+            ) -> DataFrame:
+    """Links (a, b) between classes that met in a bucket but stand in different components.
+
+    Buckets with the same first class are one neighbourhood. Its classes are dealt to blocks, and
+    those outside the first one's component are looked up in every block. So each set is sent
+    to a few tasks rather than once for every pair, and no task holds more than a block.
+    """
+    placed = (together.select("hub", "class").distinct()
+              .join(groups, F.col("class") == F.col("node"), "left")
+              .select("hub", "class", F.coalesce("component", "class").alias("component")))
+    mixed = (placed.groupBy(F.col("hub").alias("of"))
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                  F.min_by("component", F.struct(F.col("class") != F.col("hub"))).alias("hub_in"),
+                  F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
+             .where("least != most").drop("least", "most"))
+    placed = stored(placed.join(mixed, F.col("hub") == F.col("of")).drop("of"), "neighbourhoods")
+    own_block = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = (placed.withColumn("asks", F.lit(False)).withColumn("in", own_block)
+             .unionByName(placed.where("component != hub_in").withColumn("asks", F.lit(True))
+                          .withColumn("in", every_block))
+             .select("hub", F.explode("in").alias("block"), "asks", "component",
+                     F.col("class").alias("of")))
+    percent = round(100 * least_similarity)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, members, index = None, [], None
+        for batch in batches:
+            found = []
+            for hub, number, asks, component, of, shingles in zip(
+                    *(column.to_pylist() for column in batch.columns)):
+                if (hub, number) != block:
+                    block, members, index = (hub, number), [], None
+                shingles = np.frombuffer(shingles, np.uint64)
+                if not asks:
+                    members.append((of, component, shingles))
+                elif members:
+                    index = index or SetIndex(members)
+                    found += [(min(of, other), max(of, other))
+                              for other in index.similar(shingles, component, percent)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return (dealt.join(sets, F.col("of") == F.col("class"))
+            .select("hub", "block", "asks", "component", "of", "shingles")
+            .repartition("hub", "block").sortWithinPartitions("hub", "block", "asks")
+            .mapInArrow(look, "a bigint, b bigint"))
+
+
+class SetIndex:
+    """Finds the sets of a block that are similar to another one, through their elements."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]) -> None:
+        self._classes = np.array([m[0] for m in members])
+        self._components = np.array([m[1] for m in members])
+        self._sizes = np.array([len(m[2]) for m in members])
+        elements = np.concatenate([m[2] for m in members])
+        order = np.argsort(elements, kind="stable")
+        self._holders = np.repeat(np.arange(len(members)), self._sizes)[order]
+        self._elements = elements[order]
+
+    def similar(self, elements: np.ndarray, component: int, percent: int) -> list[int]:
+        """Classes of other components whose intersection is ``percent`` of the union or more."""
+        start = np.searchsorted(self._elements, elements, "left")
+        size = np.searchsorted(self._elements, elements, "right") - start
+        at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        common = np.bincount(self._holders[at], minlength=len(self._sizes))
+        union = self._sizes + len(elements) - common
+        return self._classes[(100 * common >= percent * union)
+                             & (self._components != component)].tolist()
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

@@ -49,6 +49,18 @@ def test_links_across_a_bucket_are_found(spark):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_blocks_find_links_of_large_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_CLASSES", 3)
+    rows = []
+    for i in range(60):  # one text with up to a quarter of its words changed
+        words = [f"w{j}" for j in range(60)]
+        words[:i // 4] = [f"own{i}-{j}" for j in range(i // 4)]
+        rows.append((i, " ".join(words), "a", "", 0, 0))
+    found = minhash.near_duplicates(spark.createDataFrame(rows, DOCUMENT), 2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == \
+        groups_by_force(rows, 2)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = odd_documents()
     docs = spark.createDataFrame(rows, DOCUMENT)
