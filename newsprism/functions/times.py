@@ -6,17 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 window bounds as written by the window job: 2018-08-06T00:30:00.000Z,
-# milliseconds and zone optional (no zone means UTC).
-WINDOW_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
+# fraction and zone optional (no zone means UTC).
+WINDOW_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
 
 # Article times on the topic: 'yyyy-MM-dd HH:mm:ss', also with a T separator,
 # fractional seconds and a trailing Z; always UTC.
-ARTICLE_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)Z?$"
+# Digits beyond microseconds are cut off.
+ARTICLE_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d*)?Z?$"
 
 
 def parse_window_time(text: Column) -> Column:
-    """Window bound text to a timestamp, null when it cannot be read."""
-    return F.try_to_timestamp(text, F.lit(WINDOW_TIME_PATTERN))
+    """Window bound text to a timestamp, null when it cannot be read.
+
+    A fraction of a second is brought to six digits first, whatever its length.
+    """
+    fraction = F.regexp_extract(text, r":\d{2}\.(\d+)", 1)
+    padded = F.when(fraction == "", text).otherwise(F.replace(
+        text, F.concat(F.lit("."), fraction), F.concat(F.lit("."), F.rpad(fraction, 6, "0"))))
+    return F.try_to_timestamp(padded, F.lit(WINDOW_TIME_PATTERN))
 
 
 def parse_article_time(text: Column) -> Column:

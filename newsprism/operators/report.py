@@ -72,6 +72,35 @@ def article_drilldown(articles: DataFrame) -> DataFrame:
         "region", "entity", F.row_number().over(w).alias("rank"), "url", "sentiment")
 
 
+def _escaped(text: F.Column) -> F.Column:
+    """Text for a page: each character that HTML gives a meaning is written as a reference."""
+    for character, written in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"),
+                               ("'", "&#39;")):
+        text = F.replace(text, F.lit(character), F.lit(written))
+    return text
+
+
+def entity_summary_text(report: DataFrame, articles: DataFrame) -> DataFrame:
+    """HTML text per (region, entity): name, article count, average and the numbered links.
+
+    An article without a URL still gets its link.
+    """
+    link = F.concat(F.lit('<a href="'), _escaped(F.coalesce("url", F.lit(""))),
+                    F.lit('">Notícia '), F.col("rank").cast("string"),
+                    F.lit("</a> - Sentiment: "), F.col("sentiment").cast("string"))
+    links = (article_drilldown(articles).select("region", "entity", "rank", link.alias("link"))
+             .groupBy(F.col("region").alias("_region"), F.col("entity").alias("_entity"))
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "link"))).alias("links")))
+    summary = F.concat(
+        F.lit('<div class="tooltip-title">'), _escaped(F.col("entity")),
+        F.lit("</div>Count: &nbsp;&nbsp;"), F.col("value").cast("string"),
+        F.lit("<br>Average sentiment: &nbsp;&nbsp;"), F.col("avg_sentiment").cast("string"),
+        F.lit("<br>"), F.array_join("links.link", "<br>"))
+    return (report.join(links, F.col("region").eqNullSafe(F.col("_region"))
+                        & F.col("entity").eqNullSafe(F.col("_entity")))
+            .select("region", "entity", F.col("value").alias("articles"), summary.alias("summary")))
+
+
 def display_country(region) -> F.Column:
     """Region text with the first letter of each space-separated word upper-cased."""
     return F.initcap(region)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch, however many entities there are.
+TRACKED_ITEMS = 50_000
 
 
 def approx_distinct_articles(mentions: DataFrame, keys: list[str],
@@ -27,13 +29,15 @@ def approx_sentiment_quantiles(mentions: DataFrame,
 
 
 def heavy_hitters(mentions: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Entities holding more than ``min_share`` of all rows, with their share.
+    """Entities holding more than ``min_share`` of all rows, with their estimated share.
 
-    One pass: per-entity counts are combined map-side (each task keeps at most
-    one counter per entity, spilling if needed), then shares are computed
-    against the total from the same aggregation.
+    One pass with a frequent-items sketch of TRACKED_ITEMS counters, whose counts are off by
+    less than a thousandth of all rows. Entities from 95% of the share on are reported, so
+    none above it is missed and none below 90% gets in.
     """
-    counts = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * min_share).select(
-        "entity", (F.col("_n") / total).cast("double").alias("share_est"))
+    top = F.expr(f"approx_top_k(entity, {int(1.2 / min_share)}, {TRACKED_ITEMS})")
+    found = mentions.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    share = F.col("item.count") / F.col("n")
+    return (found.select("n", F.explode("top").alias("item"))
+            .select(F.col("item.item").alias("entity"), share.cast("double").alias("share_est"))
+            .where(F.col("share_est") > 0.95 * min_share))

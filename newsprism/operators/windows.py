@@ -54,13 +54,10 @@ def combine_states(states: DataFrame) -> DataFrame:
 def article_counts(state: DataFrame) -> DataFrame:
     """Distinct articles (URLs) per (region, window_start, entity) of the state.
 
-    The state already holds one row per URL, so this is a row count.
+    The state already holds one row per URL, so this counts rows with a URL. A group whose
+    mentions all lack one has no articles.
     """
-    return (
-        state.where(F.col("url").isNotNull())
-        .groupBy("region", "window_start", "entity")
-        .agg(F.count(F.lit(1)).alias("articles"))
-    )
+    return state.groupBy("region", "window_start", "entity").agg(F.count("url").alias("articles"))
 
 
 def latest_window_start(mentions: DataFrame):

@@ -251,9 +251,3 @@ EXACT_DISTINCT_ARTICLES_SQL = f"""
 SELECT region, entity, CAST(count(DISTINCT url) AS DOUBLE) AS articles_est
 FROM ({MENTION_UNPACK_SQL}) WHERE url IS NOT NULL GROUP BY region, entity
 """
-
-HEAVY_HITTER_ENTITIES_SQL = f"""
-WITH c AS (SELECT entity, count(*) AS n FROM ({MENTION_UNPACK_SQL}) GROUP BY entity),
-t AS (SELECT sum(n) AS total FROM c)
-SELECT entity, n / total AS share_est FROM c, t WHERE n > 0.01 * total
-"""

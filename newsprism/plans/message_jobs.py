@@ -57,7 +57,7 @@ SELECT partition, "offset", broker_time, value,
        json_extract_string(obj, '$.title') AS title,
        json_extract_string(obj, '$.summary') AS summary,
        json_extract_string(obj, '$.region') AS region,
-       CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+       CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?')
             THEN try_strptime(replace(replace(ts_text, 'T', ' '), 'Z', ''),
                               ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) END AS timestamp,
        json_extract_string(obj, '$.rawCategory') AS rawCategory,
@@ -66,7 +66,7 @@ SELECT partition, "offset", broker_time, value,
             WHEN NOT is_object THEN 'bad_json'
             WHEN ts_text IS NOT NULL
              AND NOT coalesce(regexp_full_match(ts_text,
-                   '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?'), false)
+                   '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?'), false)
               THEN 'bad_timestamp' END AS reason
 FROM f
 """

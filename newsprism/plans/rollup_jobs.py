@@ -77,6 +77,12 @@ def publish_country_report(spark: SparkSession, tables_dir: str, path: str) -> D
     return spark.read.schema(rows.schema).json(path)
 
 
+def entity_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text that the page shows for each entity: its count, average and article links."""
+    articles = article_sentiment(spark, tables_dir)
+    return rpt.entity_summary_text(rpt.entity_report(articles), articles)
+
+
 def article_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entity's articles numbered from 1 by URL, with their sentiment."""
     return rpt.article_drilldown(article_sentiment(spark, tables_dir))
@@ -175,7 +181,8 @@ SELECT *,
             WHEN window_start IS NULL THEN 'bad_window'
             WHEN region IS NULL OR entity IS NULL OR sents IS NULL OR urls IS NULL
               THEN 'missing_field'
-            WHEN len(sents) <> len(urls) THEN 'unequal_arrays' END AS reason
+            WHEN len(sents) <> len(urls) THEN 'unequal_arrays'
+            WHEN len(urls) = 0 THEN 'empty_arrays' END AS reason
 FROM ({WINDOW_LINES_PARSED_SQL})
 """
 
@@ -201,7 +208,6 @@ GROUP BY region, window_start, entity, url
 WINDOW_ARTICLE_COUNTS_SQL = f"""
 SELECT region, window_start, entity, count(DISTINCT url) AS articles
 FROM ({WINDOW_URL_PARTIALS_SQL}) GROUP BY region, window_start, entity
-HAVING count(DISTINCT url) > 0
 """
 
 WINDOW_RETENTION_SQL = f"""

@@ -31,6 +31,12 @@ def unpack(log: DataFrame) -> DataFrame:
     )
 
 
+def readable(log: DataFrame) -> DataFrame:
+    """The packed rows, with their own columns, that ``unpack`` gives a mention for."""
+    return _with_fields(log).where(
+        (F.size("_parts") >= 3) & F.col("_polarity").isNotNull()).select(*log.columns)
+
+
 def audit(log: DataFrame) -> DataFrame:
     """Separator collisions per row: field count, doubled-minus repair, unreadable rows."""
     f = _with_fields(log)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.config import DEFAULT_LANGUAGE, EXCLUDED_REGIONS, LANGUAGE_BY_REGION
+from newsprism.functions.strict_json import parse_once
 from newsprism.functions.times import parse_article_time
 
 ARTICLE_COLUMNS = ["body", "title", "summary", "region", "timestamp", "rawCategory", "url"]
@@ -13,8 +14,7 @@ DECODED_COLUMNS = ["partition", "offset"] + ARTICLE_COLUMNS
 
 # Fields are read as text; an article is kept even when a field is missing.
 _VALUE_SCHEMA = ("body string, title string, summary string, region string, timestamp string, "
-                 "rawCategory string, url string, _corrupt_record string")
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+                 "rawCategory string, url string")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Keeps the record columns (partition, offset, timestamp as broker_time, value).
     """
-    parsed = F.from_json(F.col("value").cast("string"), _VALUE_SCHEMA, _JSON_OPTIONS)
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
     p = records.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), "value",
-        parsed.alias("_a"))
+        parse_once(text, _VALUE_SCHEMA).alias("_a"))
     article_time = parse_article_time(F.col("_a.timestamp"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_a").isNull() | F.col("_a._corrupt_record").isNotNull(), F.lit("bad_json"))
+        .when(F.col("_a").isNull(), F.lit("bad_json"))
         .when(F.col("_a.timestamp").isNotNull() & article_time.isNull(), F.lit("bad_timestamp"))
     )
     return p.select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.functions.packed import polarity_of_field
+from newsprism.functions.strict_json import parse_once
 from newsprism.functions.times import parse_window_time
 
 SENTIMENTS_FIELD = "collect_list(sentiment)"
@@ -20,21 +22,21 @@ URLS_FIELD = "collect_list(url)"
 # JSON object counts as corrupt; nested values are parsed one by one below.
 _LINE_SCHEMA = (
     "window string, region string, entity string, "
-    f"`{SENTIMENTS_FIELD}` string, `{URLS_FIELD}` string, _corrupt_record string"
+    f"`{SENTIMENTS_FIELD}` string, `{URLS_FIELD}` string"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-REJECT_REASONS = ("bad_json", "bad_window", "missing_field", "unequal_arrays")
+REJECT_REASONS = ("bad_json", "bad_window", "missing_field", "unequal_arrays", "empty_arrays")
 
 
 def _reason(parsed: Column, start: Column, region: Column, entity: Column,
             sentiments: Column, urls: Column) -> Column:
     return (
-        F.when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit("bad_json"))
+        F.when(parsed.isNull(), F.lit("bad_json"))
         .when(start.isNull(), F.lit("bad_window"))
         .when(region.isNull() | entity.isNull() | sentiments.isNull() | urls.isNull(),
               F.lit("missing_field"))
         .when(F.size(sentiments) != F.size(urls), F.lit("unequal_arrays"))
+        .when(F.size(urls) == 0, F.lit("empty_arrays"))
     )
 
 
@@ -44,10 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds window_start, region, entity, sentiments (array<string>), urls
     (array<string>) and reject_reason (null for a usable line).
     """
-    parsed = F.from_json(F.col("line"), _LINE_SCHEMA, _JSON_OPTIONS)
     out = lines.select(
         "batch_id", "file", "line_no",
-        parsed.alias("_p"),
+        parse_once(F.col("line"), _LINE_SCHEMA).alias("_p"),
     ).select(
         "batch_id", "file", "line_no", "_p",
         parse_window_time(
@@ -65,18 +66,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("_p")
 
 
-def polarity_from_text(text: Column) -> Column:
-    """Polarity text to a double: a doubled minus is repaired, anything else unreadable is null."""
-    return F.regexp_replace(text, "--", "-").try_cast("double")
-
-
 def unzip_lines(lines: DataFrame) -> DataFrame:
     """One row per array position of every usable line.
 
     Columns: file, line_no, pos, batch_id, window_start, region, entity, url,
     sentiment. Lines repeated in several files each give rows.
     """
-    usable = parse_lines(lines).where(F.col("reject_reason").isNull())
+    return rows_of(parse_lines(lines))
+
+
+def rows_of(parsed: DataFrame) -> DataFrame:
+    """The rows that ``unzip_lines`` gives for lines that are parsed already."""
+    usable = parsed.where(F.col("reject_reason").isNull())
     pairs = usable.select(
         "file", "line_no", "batch_id", "window_start", "region", "entity",
         F.posexplode(F.arrays_zip(F.col("urls").alias("url"),
@@ -86,14 +87,16 @@ def unzip_lines(lines: DataFrame) -> DataFrame:
         "file", "line_no", F.col("pos").cast("int").alias("pos"), "batch_id", "window_start",
         "region", "entity",
         F.col("pair.url").alias("url"),
-        polarity_from_text(F.col("pair.sentiment_text")).alias("sentiment"),
+        polarity_of_field(F.col("pair.sentiment_text")).alias("sentiment"),
     )
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
     """One row per line that gives no mention rows, with the first reason that applies."""
-    return (
-        parse_lines(lines)
-        .where(F.col("reject_reason").isNotNull())
-        .select("file", "line_no", "batch_id", F.col("reject_reason").alias("reason"))
-    )
+    return rejects_of(parse_lines(lines))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The rejects among lines that are parsed already."""
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        "file", "line_no", "batch_id", F.col("reject_reason").alias("reason"))

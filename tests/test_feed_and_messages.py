@@ -127,9 +127,17 @@ def test_decode_golden_cases(spark):
             json.dumps({**good, "region": "canada"}), json.dumps({**good, "region": None}),
             "{oops", json.dumps({**good, "timestamp": "nope"}), None,
             json.dumps({**good, "timestamp": "2018-08-08T10:05:00Z", "extra": 1}),
-            json.dumps({**good, "region": "Canada"})]
+            json.dumps({**good, "region": "Canada"}),
+            # Deliberately broken or unusual JSON, made up for the test.
+            str(good), json.dumps(good) + " {}", json.dumps(good) + ",{}", '{"body": NaN}', "[1]",
+            json.dumps({**good, "timestamp": "2018-08-08 10:05:00.123456789", "region": "canada"})]
     recs = _records(spark, vals)
+    bad_utf8 = recs.where("offset = 0").withColumns(
+        {"offset": F.lit(99).cast("long"), "value": F.concat(F.lit(b'{"body": "'), F.lit(b"\xff"),
+                                                            F.lit(b'"}'))})
+    recs = recs.unionByName(bad_utf8)
     rej = {r.offset: r.reason for r in messages.rejects(recs).collect()}
-    assert rej == {4: "bad_json", 5: "bad_timestamp", 6: "null_value"}
+    assert rej == {4: "bad_json", 5: "bad_timestamp", 6: "null_value"} | dict.fromkeys(
+        [9, 10, 11, 12, 13, 99], "bad_json")
     routed = {r.offset: r.lang for r in messages.route(messages.decode(recs)).collect()}
     assert routed == {0: "en", 1: "pt", 7: "en", 8: "es"}

@@ -23,7 +23,6 @@ CASES = [
     ("sentiment_histogram", M.sentiment_histogram, M.SENTIMENT_HISTOGRAM_SQL),
     ("late_arrivals", M.late_arrivals, M.LATE_ARRIVALS_SQL),
     ("coverage_rollup", M.coverage_rollup, M.COVERAGE_ROLLUP_SQL),
-    ("heavy_hitter_entities", M.heavy_hitter_entities, M.HEAVY_HITTER_ENTITIES_SQL),
 ]
 
 
@@ -107,3 +106,12 @@ def test_approx_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_heavy_hitters_within_bounds(spark, sf001):
+    counts = {r[0]: r[1] for r in M.mention_unpack(spark, sf001).groupBy("entity").count().collect()}
+    total = sum(counts.values())
+    found = {r.entity: r.share_est for r in M.heavy_hitter_entities(spark, sf001).collect()}
+    assert {e for e, n in counts.items() if n > 0.01 * total} <= found.keys()
+    assert all(counts[e] >= 0.009 * total and abs(counts[e] / total - share) <= 0.001
+               for e, share in found.items())

@@ -4,6 +4,7 @@ import json
 import pytest
 
 from newsprism.operators import report as rpt
+from newsprism.operators import windows as win
 from newsprism.plans import rollup_jobs as R
 from newsprism.sources import window_lines as wl
 
@@ -56,6 +57,7 @@ def test_rollup_golden_case(spark):
         (3, "c", 5, json.dumps({"window": {"start": "2018-08-06T11:00:00.000Z"},
                                 "entity": "X", "collect_list(sentiment)": [],
                                 "collect_list(url)": []})),
+        (3, "c", 6, _line("2018-08-06T09:00:00.000Z", "brazil", "X", [], [])),
     ]
     lines = _lines(spark, rows)
     mentions = wl.unzip_lines(lines)
@@ -64,7 +66,8 @@ def test_rollup_golden_case(spark):
               for r in rpt.entity_report(articles).collect()}
     assert report == {("brazil", "Lula"): (2, 0.05), ("united states", "NASA"): (1, 0.0)}
     rejects = {r.line_no: r.reason for r in wl.reject_lines(lines).collect()}
-    assert rejects == {2: "bad_json", 3: "unequal_arrays", 4: "bad_window", 5: "missing_field"}
+    assert rejects == {2: "bad_json", 3: "unequal_arrays", 4: "bad_window", 5: "missing_field",
+                       6: "empty_arrays"}
     nested = rpt.country_report(rpt.entity_report(articles), articles).collect()
     brazil = [r for r in nested if r.country == "brazil"][0]
     lula = brazil.entities[0]
@@ -72,6 +75,30 @@ def test_rollup_golden_case(spark):
     assert [u.url for u in lula.url_sentiments] == ["u1", "u2"]
 
 
+def test_only_decimal_numbers_are_sentiments(spark):
+    texts = ["NaN", "Infinity", "1.0d", "--0.25", "1e-1"]
+    line = _line("2018-08-06T09:00:00.1234567Z", "chile", "Y", texts, ["u"] * 5)
+    found = wl.unzip_lines(_lines(spark, [(1, "a", 1, line)])).collect()
+    assert [r.sentiment for r in found] == [None, None, None, -0.25, 0.1]
+
+
+def test_group_without_urls_has_no_articles(spark):
+    line = _line("2018-08-06T09:00:00.000Z", "chile", "Y", ["0.5"], [None])
+    partials = win.url_partials(wl.unzip_lines(_lines(spark, [(1, "a", 1, line)])))
+    assert [r.articles for r in win.article_counts(partials).collect()] == [0]
+
+
+def test_summary_text_links_every_article(spark, sf0001):
+    drilldown = {}
+    for r in R.article_drilldown(spark, sf0001).collect():
+        drilldown.setdefault((r.region, r.entity), []).append(r)
+    for r in R.entity_summary_text(spark, sf0001).collect():
+        articles = sorted(drilldown[r.region, r.entity], key=lambda a: a["rank"])
+        assert r.summary.count("<a href=") == r.articles == len(articles)
+        assert r.summary.endswith(f"Notícia {r.articles}</a> - Sentiment: {articles[-1].sentiment}")
+
+
+
 def test_country_report_orders_entities(spark, sf001):
     rows = R.country_report(spark, sf001).collect()
     report = {(r.region, r.entity): r.value for r in R.entity_report(spark, sf001).collect()}

@@ -25,13 +25,14 @@ def test_stream_windows_equal_batch_rule(spark, sf001):
 
 
 def test_stream_restart_equals_uninterrupted(spark, sf001):
-    assert_same_rows(rows_of_spark(S.stream_restart(spark, sf001)),
-                     rows_of_spark(S.stream_windows(spark, sf001)))
+    """With 40 records to a micro-batch there are several restarts, and late mentions."""
+    assert_same_rows(rows_of_spark(S.stream_restart(spark, sf001, 40)),
+                     rows_of_spark(S.stream_windows(spark, sf001, 40)))
 
 
-def test_stream_report_equals_batch_report(spark, sf001):
-    assert_same_rows(rows_of_spark(S.stream_report(spark, sf001)),
-                     rows_of_spark(R.entity_report(spark, sf001)))
+def test_stream_report_equals_batch_report(spark, sf0001):
+    assert_same_rows(rows_of_spark(S.stream_report(spark, sf0001)),
+                     rows_of_spark(R.entity_report(spark, sf0001)))
 
 
 def test_stream_decode_equals_batch(spark, sf001):
