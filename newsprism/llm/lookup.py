@@ -15,6 +15,17 @@ def _slot() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS)).cast("int")
 
 
+def with_ids_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among those of ``rows``.
+
+    Slots go to every task and keep most other texts out of the join.
+    """
+    ids = rows.select("doc_id").dropna().distinct()
+    slots = F.broadcast(stored(ids.select(_slot().alias("slot")).distinct(), "slots"))
+    return (docs.join(slots, _slot() == F.col("slot"), "left_semi")
+            .join(ids, "doc_id", "left_semi"))
+
+
 def text_tag() -> Column:
     """Tells texts apart that have the same doc_id."""
     return F.hash("text").alias("tag")

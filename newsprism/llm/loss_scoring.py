@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsprism.llm.arrays import Texts, steps, texts_of
-from newsprism.llm.storage import stored
+from newsprism.llm.lookup import with_ids_of
 
 # Weight of the shorter context's estimate when a longer context's is smoothed by it.
 SMOOTHING = 4.0
@@ -38,31 +38,25 @@ def _grams(texts: Texts) -> np.ndarray:
     return grams
 
 
-def count_grams(docs: DataFrame, in_target: str) -> DataFrame:
-    """Occurrences of each run of three bytes in all ``docs`` and in those of the target.
+def count_grams(docs: DataFrame) -> DataFrame:
+    """Occurrences of each run of three bytes in all ``docs``.
 
-    Returns (gram, n, n_target): at most 2**24 rows, however large the corpus is.
+    Returns (gram, n): at most 2**24 rows, however large the corpus is.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << 24), np.int64)
+        total = np.zeros(1 << 24, np.int64)
         for batch in batches:
-            target = np.asarray(batch.column(1).fill_null(False).to_numpy(zero_copy_only=False), bool)
-            for row, texts in steps(texts_of(batch.column(0))):
-                grams = _grams(texts)
-                chosen = np.repeat(target[row:row + len(texts)], np.diff(texts.offsets))
-                np.add.at(totals[0], grams, 1)
-                np.add.at(totals[1], grams[chosen], 1)
-        seen = np.flatnonzero(totals[0])
+            for _, texts in steps(texts_of(batch.column(0))):
+                np.add.at(total, _grams(texts), 1)
+        seen = np.flatnonzero(total)
         for i in range(0, len(seen), 100_000):
             part = seen[i:i + 100_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), pa.array(totals[0][part]),
-                 pa.array(totals[1][part])], names=["gram", "n", "n_target"])
+                [pa.array(part.astype(np.int32)), pa.array(total[part])], names=["gram", "n"])
 
-    return (docs.select("text", in_target)
-            .mapInArrow(count, "gram int, n bigint, n_target bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+    return (docs.select("text").mapInArrow(count, "gram int, n bigint")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
 def losses(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -81,13 +75,13 @@ def losses(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return -np.log(chance, out=chance).reshape(-1)
 
 
-def loss_difference(counts: DataFrame) -> Broadcast:
+def loss_difference(target: DataFrame, background: DataFrame) -> Broadcast:
     """Target loss less background loss of every run of three bytes, on every executor (64 MB)."""
-    rows = counts.toPandas()
-    grams = rows["gram"].to_numpy()
-    table = losses(grams, rows["n_target"].to_numpy())
-    table -= losses(grams, rows["n"].to_numpy())
-    return counts.sparkSession.sparkContext.broadcast(table)
+    of_target, of_background = (
+        losses(counts["gram"].to_numpy(), counts["n"].to_numpy())
+        for counts in (target.toPandas(), background.toPandas()))
+    of_target -= of_background
+    return target.sparkSession.sparkContext.broadcast(of_target)
 
 
 def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -100,11 +94,9 @@ def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens and score (nats per token; lower is closer to the target).
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     docs = docs.select("doc_id", "text")
-    marked = docs.join(good, F.col("doc_id") == F.col("good_id"), "left").select(
-        "text", F.col("good_id").isNotNull().alias("in_target"))
-    table = loss_difference(stored(count_grams(marked, "in_target"), "gram-counts"))
+    good = with_ids_of(docs, labels.where("quality = 1"))
+    table = loss_difference(count_grams(good), count_grams(docs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
