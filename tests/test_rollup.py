@@ -98,7 +98,6 @@ def test_summary_text_links_every_article(spark, sf0001):
         assert r.summary.endswith(f"Notícia {r.articles}</a> - Sentiment: {articles[-1].sentiment}")
 
 
-
 def test_country_report_orders_entities(spark, sf001):
     rows = R.country_report(spark, sf001).collect()
     report = {(r.region, r.entity): r.value for r in R.entity_report(spark, sf001).collect()}
