@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsprism.config import WEIGHT_MAX, WEIGHT_MIN
@@ -123,6 +123,15 @@ def wordcloud_weights(report: DataFrame, low: float = WEIGHT_MIN,
         "value", weight.cast("double").alias("weight"))
 
 
-def publish_report(country_rows: DataFrame, path: str) -> None:
+COUNTRY_SCHEMA = ("country string, entities array<struct<name:string,value:bigint,"
+                  "url_sentiments:array<struct<url:string,sentiment:double>>,avg_sentiment:double>>")
+
+
+def publish_report(articles: DataFrame, path: str) -> None:
     """Write the nested report as JSON lines, one per country, replacing the previous one."""
-    country_rows.write.mode("overwrite").json(path)
+    country_report(entity_report(articles), articles).write.mode("overwrite").json(path)
+
+
+def published_report(spark: SparkSession, path: str) -> DataFrame:
+    """The nested report as it was published."""
+    return spark.read.schema(COUNTRY_SCHEMA).json(path)

@@ -42,12 +42,6 @@ def feed_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.flatten(feed.scan(docs, feed.resume_id(_cursor(spark, tables_dir))))
 
 
-def feed_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cursor row this export would append."""
-    docs = _docs(spark, tables_dir)
-    return feed.cursor_row(feed.scan(docs, feed.resume_id(_cursor(spark, tables_dir))))
-
-
 def cursor_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return feed.latest_cursor(_cursor(spark, tables_dir))
@@ -66,36 +60,43 @@ def run_export(spark: SparkSession, docs: DataFrame, cursor_path: str, messages_
     """One export run: scan new documents, quarantine rejects, publish articles, save the cursor.
 
     Articles are published to Kafka when ``kafka_options`` (at least
-    ``kafka.bootstrap.servers``) are given, else appended to ``messages_path``
+    ``kafka.bootstrap.servers``) are given, else written below ``messages_path``
     as Parquet with the same key/value/topic columns. A publish error fails the
-    run before the cursor is touched; a run that scans nothing leaves the
-    cursor unchanged. Returns the articles published by this run.
+    run before the cursor is touched, and the next run writes the same rejects and
+    messages in their place; a run that scans nothing leaves the cursor unchanged.
+    Returns the articles published by this run.
     """
-    cursor = feed.read_cursor(spark, cursor_path)
-    resume = feed.resume_id(cursor)
-    scanned = feed.scan(docs, resume).persist()
-    try:
-        totals = scanned.agg(F.count(F.lit(1)).alias("n"), F.max("_id").alias("last")).first()
-        if totals["n"] == 0:
-            return spark.createDataFrame([], _EXPORTED_SCHEMA)
-        feed.rejects(scanned).write.mode("append").parquet(rejects_path)
-        articles = feed.flatten(scanned)
-        messages = feed.encode_messages(articles)
-        if kafka_options:
-            (messages.select("key", "value").write.format("kafka")
-             .options(**kafka_options).option("topic", TOPIC).save())
-        else:
-            batch_path = os.path.join(messages_path, f"run_last_id={totals['last']}")
-            messages.write.mode("overwrite").parquet(batch_path)
-        # Cursor ids are 24 hex characters that sort by run time.
-        run_id = f"{int(time.time()):08x}" + hashlib.sha256(totals["last"].encode()).hexdigest()[:16]
-        row = spark.createDataFrame([(run_id, totals["last"])], "_id string, LastIdEnqueued string"
-                                    ).withColumn("date", F.current_timestamp())
-        row.write.mode("append").parquet(cursor_path)
-        return _read_exported(spark, articles, messages_path, totals["last"], kafka_options)
-    finally:
-        scanned.unpersist()
+    return _export(spark, docs, cursor_path, messages_path, rejects_path, kafka_options)[0]
+
+
+def _export(spark, docs, cursor_path, messages_path, rejects_path, kafka_options=None):
+    """The articles published by an export run, and its cursor row with the number scanned."""
+    scanned = feed.scan(docs, feed.resume_id(feed.read_cursor(spark, cursor_path)))
+    row = feed.cursor_row(scanned).first()
+    if row is None:
+        return (spark.createDataFrame([], _EXPORTED_SCHEMA),
+                spark.createDataFrame([], _CURSOR_ROW_SCHEMA))
+    last_id = row["LastIdEnqueued"]
+    # Documents that arrive while the export runs wait for the next one.
+    scanned = scanned.where(~F.coalesce(F.col("_id") > last_id, F.lit(False)))
+    run = f"run_last_id={last_id}"
+    feed.rejects(scanned).write.mode("overwrite").parquet(os.path.join(rejects_path, run))
+    articles = feed.flatten(scanned)
+    messages = feed.encode_messages(articles)
+    if kafka_options:
+        (messages.select("key", "value").write.format("kafka")
+         .options(**kafka_options).option("topic", TOPIC).save())
+    else:
+        messages.write.mode("overwrite").parquet(os.path.join(messages_path, run))
+    # Cursor ids are 24 hex characters that sort by run time.
+    run_id = f"{int(time.time()):08x}" + hashlib.sha256(last_id.encode()).hexdigest()[:16]
+    spark.createDataFrame([(run_id, last_id, row["date"])], feed.CURSOR_SCHEMA).write.mode(
+        "append").parquet(cursor_path)
+    return (_read_exported(spark, articles, messages_path, last_id, kafka_options),
+            spark.createDataFrame([row], _CURSOR_ROW_SCHEMA))
+
 
+_CURSOR_ROW_SCHEMA = "LastIdEnqueued string, scanned bigint, date timestamp"
 
 _EXPORTED_SCHEMA = ("_id string, key string, topic string, body string, title string, "
                     "summary string, region string, timestamp timestamp, rawCategory string, "
@@ -119,18 +120,27 @@ def _read_exported(spark, articles, messages_path, last_id, kafka_options):
         parse_article_time(F.col("a.timestamp")).alias("timestamp"), "a.rawCategory", "a.url")
 
 
-def feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _export_stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Whole export job over the stored collection, in a fresh workspace.
 
-    The workspace's cursor store is seeded from ``export_cursor``; the run's
-    published articles are returned as decoded from the written messages.
+    The workspace's cursor store is seeded from ``export_cursor``.
     """
     docs = _docs(spark, tables_dir)
     work = scratch_dir(spark, "feed-export")
     cursor_path = os.path.join(work, "cursor")
     spark.read.parquet(table_path(tables_dir, "export_cursor")).write.parquet(cursor_path)
-    return run_export(spark, docs, cursor_path, os.path.join(work, "messages"),
-                      os.path.join(work, "rejects"))
+    return _export(spark, docs, cursor_path, os.path.join(work, "messages"),
+                   os.path.join(work, "rejects"))
+
+
+def feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports new documents; returns the articles as decoded from the written messages."""
+    return _export_stored(spark, tables_dir)[0]
+
+
+def feed_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports new documents; returns the cursor row that was appended, with the number scanned."""
+    return _export_stored(spark, tables_dir)[1]
 
 
 # DuckDB statements over the same tables, stating what the jobs above return.

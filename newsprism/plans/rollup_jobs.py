@@ -7,11 +7,13 @@ pooling per article and the per-country entity report.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table
-from newsprism.config import RETENTION_SECONDS, use_utc
+from newsprism.config import RETENTION_SECONDS, scratch_dir, use_utc
 from newsprism.operators import report as rpt
 from newsprism.operators import windows as win
 from newsprism.sources import window_lines as wl
@@ -65,16 +67,15 @@ def entity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested report, one row per country."""
-    articles = article_sentiment(spark, tables_dir)
-    return rpt.country_report(rpt.entity_report(articles), articles)
+    """Nested report, one row per country, as published in a fresh folder."""
+    return publish_country_report(spark, tables_dir,
+                                  os.path.join(scratch_dir(spark, "country-report"), "report"))
 
 
 def publish_country_report(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Build the nested report and publish it as JSON lines at ``path``, replacing the old one."""
-    rows = country_report(spark, tables_dir)
-    rpt.publish_report(rows, path)
-    return spark.read.schema(rows.schema).json(path)
+    rpt.publish_report(article_sentiment(spark, tables_dir), path)
+    return rpt.published_report(spark, path)
 
 
 def entity_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:

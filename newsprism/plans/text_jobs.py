@@ -6,11 +6,13 @@ keyed by (partition, offset); the backfill from the feed keys them by ``_id``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table
-from newsprism.config import use_utc
+from newsprism.config import scratch_dir, use_utc
 from newsprism.operators import report as rpt
 from newsprism.operators import text as tx
 from newsprism.operators import windows as win
@@ -90,26 +92,52 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.lexicon_coverage(articles(spark, tables_dir), res)
 
 
-def report_from_mentions(mentions: DataFrame) -> DataFrame:
-    """Entity report of scored mentions: 30-minute windows, latest two kept, pooled per URL."""
-    windowed = mentions.where(F.col("timestamp").isNotNull()).withColumn(
-        "window_start", window_start(F.col("timestamp"), 1800))
-    state = win.retain(win.url_partials(windowed), win.latest_window_start(windowed))
-    return rpt.entity_report(rpt.article_sentiment(state))
+def window_table(mentions: DataFrame) -> DataFrame:
+    """Scored mentions pooled per 30-minute window, region, entity and URL."""
+    return win.url_partials(mentions.where(F.col("timestamp").isNotNull()).withColumn(
+        "window_start", window_start(F.col("timestamp"), 1800)))
+
+
+def publish_from_mentions(mentions: DataFrame, work: str) -> DataFrame:
+    """Writes the window table, publishes the report of its latest two windows and reads it back.
 
+    Both go below ``work``: ``windows`` as Parquet, ``report`` as JSON lines, one per country.
+    """
+    spark = mentions.sparkSession
+    windows, report = os.path.join(work, "windows"), os.path.join(work, "report")
+    window_table(mentions).write.parquet(windows)
+    state = spark.read.parquet(windows)
+    rpt.publish_report(rpt.article_sentiment(win.retain(state, win.latest_window_start(state))),
+                       report)
+    return rpt.published_report(spark, report).select(
+        F.col("country").alias("region"), F.explode("entities").alias("e")).select(
+        "region", F.col("e.name").alias("entity"), "e.value", "e.avg_sentiment")
+
+
+def messages_to_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Whole batch job from topic records to the published entity report.
+
+    Records that cannot be decoded go to ``work``/rejects, windows and report beside them; by
+    default ``work`` is a fresh folder.
+    """
+    work = work or scratch_dir(spark, "messages-to-report")
+    msg.rejects(read_table(spark, tables_dir, "news_messages")).write.parquet(
+        os.path.join(work, "rejects"))
+    return publish_from_mentions(mention_sentiment(spark, tables_dir), work)
 
-def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole batch job from topic records to the entity report."""
-    return report_from_mentions(mention_sentiment(spark, tables_dir))
 
+def feed_to_report(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Backfill from the feed collection straight to the published entity report.
 
-def feed_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill from the feed collection straight to the entity report (rejects left out)."""
+    Writes below ``work`` as ``messages_to_report`` does; the rejects are feed documents.
+    """
     use_utc(spark)
+    work = work or scratch_dir(spark, "feed-to-report")
+    docs = read_table(spark, tables_dir, "feed_docs")
+    feed.rejects(docs).write.parquet(os.path.join(work, "rejects"))
     res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    flat = feed.flatten(read_table(spark, tables_dir, "feed_docs"))
-    a = msg.route(flat).select("_id", "body", "lang", "url", "region", "timestamp")
-    return report_from_mentions(tx.mention_sentiment(a, res))
+    a = msg.route(feed.flatten(docs)).select("_id", "body", "lang", "url", "region", "timestamp")
+    return publish_from_mentions(tx.mention_sentiment(a, res), work)
 
 
 def category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsprism.functions.packed import polarity_of_field
+from newsprism.functions.packed import polarity_of_field, shortest_decimal_text
 from newsprism.functions.strict_json import parse_once
 from newsprism.functions.times import parse_window_time
 
@@ -66,6 +66,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("_p")
 
 
+def lines_of(windows: DataFrame) -> DataFrame:
+    """Closed windows with the fields of a window line; written as JSON, each row is one line."""
+    def bound(name: str) -> Column:
+        return F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+
+    return windows.select(
+        F.struct(bound("window_start").alias("start"), bound("window_end").alias("end")
+                 ).alias("window"),
+        "region", "entity",
+        F.transform("mentions", lambda m: shortest_decimal_text(m["sentiment"])
+                    ).alias(SENTIMENTS_FIELD),
+        F.col("mentions.url").alias(URLS_FIELD))
+
+
 def unzip_lines(lines: DataFrame) -> DataFrame:
     """One row per array position of every usable line.
 

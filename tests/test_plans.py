@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_text_pipeline_has_no_python_nodes(spark, sf001):
-    plan = _plan(T.messages_to_report(spark, sf001))
+    plan = _plan(T.window_table(T.mention_sentiment(spark, sf001)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 

@@ -1,10 +1,15 @@
 from pyspark.sql import functions as F
 
 from newsprism.functions.times import window_start
+from newsprism.operators import report as rpt
+from newsprism.operators import text as tx
+from newsprism.operators import windows as win
 from newsprism.plans import message_jobs as MJ
 from newsprism.plans import mention_jobs as M
 from newsprism.plans import rollup_jobs as R
 from newsprism.plans import text_jobs as T
+from newsprism.sources import messages, window_lines
+from newsprism.sources.resources import load_resources
 from newsprism.streaming import jobs as S
 
 from .helpers import assert_same_rows, rows_of_spark
@@ -67,3 +72,47 @@ def test_stream_approx_distinct_within_bounds(spark, sf001):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= max(0.06 * n, 1)
+
+
+def test_live_report_equals_batch_report_of_closed_windows(spark, sf001, tmp_path):
+    topic = spark.read.parquet(f"{sf001}/feed_topic.parquet")
+    res = load_resources(spark, sf001, ("stop_words", "lexicon", "negators"))
+    m = tx.mention_sentiment(messages.route(messages.decode(topic)), res).where(
+        "timestamp is not null and url is not null")
+    newest = m.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    closed = T.window_table(m).where(
+        F.unix_micros("window_start") + 2700 * 1_000_000 <= F.lit(newest))
+    kept = win.retain(closed, win.latest_window_start(closed))
+    articles = rpt.article_sentiment(kept)
+    expected = rpt.country_report(rpt.entity_report(articles), articles)
+    got = rows_of_spark(S.live_report(spark, sf001))
+    assert got
+    assert_same_rows(got, rows_of_spark(expected))
+
+
+def test_live_service_keeps_running_and_resumes(spark, sf001, tmp_path):
+    """Two halves of the topic with a stop between give the report of an unbroken run."""
+    topic = spark.read.parquet(f"{sf001}/feed_topic.parquet")
+    res = load_resources(spark, sf001, ("stop_words", "lexicon", "negators"))
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    windows = []
+    middle = topic.select(F.percentile_approx("timestamp", 0.5)).first()[0]
+    for part in (F.col("timestamp") <= middle, F.col("timestamp") > middle):
+        topic.where(part).coalesce(1).write.mode("append").parquet(source)
+        records = spark.readStream.schema(topic.schema).parquet(source)
+        queries = S.run_live_report(spark, records, res, work, "1 second")
+        assert all(q.isActive for q in queries)
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.stop()
+        lines = spark.read.text(f"{work}/windows")
+        windows.append(lines.count())
+        assert lines.distinct().count() == windows[-1]
+    assert 0 < windows[0] < windows[1]
+    unzipped = window_lines.unzip_lines(lines.select(
+        F.lit(0).alias("batch_id"), F.lit("").alias("file"), F.lit(0).alias("line_no"),
+        F.col("value").alias("line")))
+    articles = rpt.article_sentiment(R.retained_state(unzipped))
+    assert_same_rows(rows_of_spark(rpt.published_report(spark, f"{work}/countries")),
+                     rows_of_spark(rpt.country_report(rpt.entity_report(articles), articles)))

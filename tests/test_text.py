@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsprism.operators import text as tx
+from newsprism.plans import feed_jobs as FJ
+from newsprism.plans import message_jobs as MJ
 from newsprism.plans import text_jobs as T
 from newsprism.sources.resources import LanguageResources, load_resources
 
@@ -140,3 +142,38 @@ def test_custom_tagger_follows_gazetteer(spark, sf001):
             if B.valid(n, a.lang, res.stop_words) and any(x[2] >= s for x in sents):
                 expected.append((a.partition, a.offset, s, n.strip()))
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("job,source", [(T.messages_to_report, "news_messages"),
+                                        (T.feed_to_report, "feed_docs")])
+def test_report_jobs_write_their_tables(spark, sf001, tmp_path, job, source):
+    """The report agrees with the window table, and every rejected row is in quarantine."""
+    got = rows_of_spark(job(spark, sf001, str(tmp_path)))
+    newest = spark.read.parquet(f"{tmp_path}/windows").groupBy("region", "entity", "url", "window_start").agg(
+        F.sum("sentiment_sum").alias("total"), F.sum("mentions").alias("n"))
+    latest = max(r.window_start for r in newest.collect())
+    articles = {}
+    for r in newest.collect():
+        if (latest - r.window_start).total_seconds() <= 1800:
+            total, n = articles.get((r.region, r.entity, r.url), (0.0, 0))
+            articles[r.region, r.entity, r.url] = (total + r.total, n + r.n)
+    means = {}
+    for (region, entity, _), (total, n) in articles.items():
+        means.setdefault((region, entity), []).append(total / n)
+    assert_same_rows(got, rows_of_python(
+        [(*key, len(x), sum(x) / len(x)) for key, x in means.items()]))
+    rejected = MJ.message_rejects if source == "news_messages" else FJ.feed_rejects
+    assert_same_rows(rows_of_spark(spark.read.parquet(f"{tmp_path}/rejects")),
+                     rows_of_spark(rejected(spark, sf001)))
+
+
+def test_category_sentiment(spark, sf001):
+    categories = {(a.partition, a.offset): a.rawCategory for a in T.articles(spark, sf001).collect()}
+    per_article = {}
+    for m in T.mention_sentiment(spark, sf001).collect():
+        key = (m.partition, m.offset)
+        per_article.setdefault((categories[key], m.region), {}).setdefault(key, []).append(m.sentiment)
+    expected = [(*group, len(x), sum(map(len, x.values())),
+                 sum(sum(s) / len(s) for s in x.values()) / len(x))
+                for group, x in per_article.items()]
+    assert_same_rows(rows_of_spark(T.category_sentiment(spark, sf001)), rows_of_python(expected))
