@@ -309,3 +309,23 @@ def lexicon_coverage(articles: DataFrame, res: LanguageResources) -> DataFrame:
     return totals.join(distinct, "lang", "left").select(
         "lang", "tokens", "matched",
         F.coalesce(F.col("distinct_matched"), F.lit(0)).cast("long").alias("distinct_matched"))
+
+
+def lexicon_gaps(articles: DataFrame, res: LanguageResources) -> DataFrame:
+    """Per language, the words in no language resource: their sentences and those' polarity.
+
+    A sentence counts once for a word, however often it holds it. Only sentences with a word of
+    the lexicon have a polarity to average.
+    """
+    lexicon = (f"map_keys(coalesce(try_element_at({res.lexicon_sql()}, lang), "
+               f"cast(map() as map<string,int>)))")
+    known = [f"coalesce(try_element_at({words}, lang), cast(array() as array<string>))"
+             for words in (res.stop_words_sql(), res.negators_sql())]
+    rows = sentence_polarity(sentences(articles), res).select(
+        "lang", "polarity", F.expr(tx.words("text")).alias("_words")).select(
+        "lang", F.expr(f"if(arrays_overlap(_words, {lexicon}), polarity, null)").alias("_scored"),
+        F.explode(F.expr(f"array_except(_words, concat({lexicon}, {', '.join(known)}))")
+                  ).alias("token"))
+    return rows.groupBy("lang", "token").agg(
+        F.count(F.lit(1)).alias("sentences"), F.count("_scored").alias("scored_sentences"),
+        F.avg("_scored").alias("avg_polarity"))

@@ -6,12 +6,13 @@ import hashlib
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table, table_path
 from newsprism.config import MESSAGE_KEY, TOPIC, scratch_dir, use_utc
 from newsprism.sources import feed
+from newsprism.sources import messages as msg
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +108,6 @@ def _read_exported(spark, articles, messages_path, last_id, kafka_options):
     if kafka_options:
         return articles.select("_id", F.lit(MESSAGE_KEY).alias("key"), F.lit(TOPIC).alias("topic"),
                                *feed.ARTICLE_FIELDS)
-    from newsprism.sources import messages as msg
     published = spark.read.parquet(os.path.join(messages_path, f"run_last_id={last_id}"))
     decoded = published.select(
         "_id", F.decode("key", "UTF-8").alias("key"), "topic",
@@ -143,6 +143,43 @@ def feed_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export_stored(spark, tables_dir)[1]
 
 
+def _fingerprint() -> Column:
+    """Digest of an article's seven fields; equal for equal articles, nulls included."""
+    fields = [F.unix_micros(c).alias(c) if c == "timestamp" else F.col(c)
+              for c in feed.ARTICLE_FIELDS]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
+def reconcile_export(docs: DataFrame, records: DataFrame, work: str,
+                     kafka_options: dict | None = None) -> DataFrame:
+    """Publishes every valid article that no topic record equals, and returns these articles.
+
+    ``work``/missing holds the articles, ``work``/unexpected the records that equal no article.
+    Messages go to Kafka when ``kafka_options`` are given, else to ``work``/messages. The export
+    cursor plays no part. An error in publishing fails the run.
+    """
+    expected = feed.flatten(docs).withColumn("_print", _fingerprint())
+    delivered = msg.decode(records).withColumn("_print", _fingerprint())
+    missing, unexpected = os.path.join(work, "missing"), os.path.join(work, "unexpected")
+    for rows, others, path in ((expected, delivered, missing), (delivered, expected, unexpected)):
+        (rows.join(others.select("_print").distinct(), "_print", "left_anti").drop("_print")
+         .write.parquet(path))
+    articles = docs.sparkSession.read.parquet(missing)
+    messages = feed.encode_messages(articles)
+    if kafka_options:
+        (messages.select("key", "value").write.format("kafka")
+         .options(**kafka_options).option("topic", TOPIC).save())
+    else:
+        messages.write.parquet(os.path.join(work, "messages"))
+    return articles
+
+
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles of the feed that never arrived on the topic ``feed_topic``, published again."""
+    return reconcile_export(_docs(spark, tables_dir), read_table(spark, tables_dir, "feed_topic"),
+                            scratch_dir(spark, "export-reconciliation"))
+
+
 # DuckDB statements over the same tables, stating what the jobs above return.
 
 FEED_FLATTEN_SQL = """

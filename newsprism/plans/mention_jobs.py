@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table
 from newsprism.config import use_utc
-from newsprism.functions.times import window_start
 from newsprism.operators import coverage as cov
 from newsprism.operators import sketches as sk
 from newsprism.sources import mention_log as ml
@@ -91,10 +89,9 @@ def heavy_hitter_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_hitters(mention_unpack(spark, tables_dir))
 
 
-def windowed_mentions(mentions: DataFrame) -> DataFrame:
-    """Typed mentions with a timestamp, tagged with their 30-minute window start."""
-    return mentions.where(F.col("timestamp").isNotNull()).withColumn(
-        "window_start", window_start(F.col("timestamp"), 1800))
+def window_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed windows that late mentions change: their figures as published and as they should be."""
+    return cov.restatements(ml.unpack(_log(spark, tables_dir), "arrived_at"))
 
 
 # DuckDB statements over the same tables, stating what the jobs above return.
@@ -251,3 +248,30 @@ EXACT_DISTINCT_ARTICLES_SQL = f"""
 SELECT region, entity, CAST(count(DISTINCT url) AS DOUBLE) AS articles_est
 FROM ({MENTION_UNPACK_SQL}) WHERE url IS NOT NULL GROUP BY region, entity
 """
+
+# The mentions of MENTION_UNPACK_SQL with the time each arrived.
+_ARRIVALS = MENTION_UNPACK_SQL.replace("region, timestamp", "region, timestamp, arrived_at")
+
+WINDOW_RESTATEMENT_SQL = f"""
+WITH m AS (
+  SELECT *, make_timestamp(epoch_us(timestamp) - epoch_us(timestamp) % 1800000000) AS window_start
+  FROM ({_ARRIVALS}) WHERE timestamp IS NOT NULL
+), closed AS (
+  SELECT w.window_start, min(m.arrived_at) AS closed_at
+  FROM (SELECT DISTINCT window_start FROM m) w
+  JOIN m ON epoch_us(m.timestamp) >= epoch_us(w.window_start) + 2700000000
+  GROUP BY w.window_start
+), u AS (
+  SELECT window_start, region, entity, url, avg(sentiment) AS s,
+         count(*) FILTER (WHERE arrived_at > closed_at) AS late,
+         count(*) FILTER (WHERE NOT coalesce(arrived_at > closed_at, false)) AS in_time,
+         avg(sentiment) FILTER (WHERE NOT coalesce(arrived_at > closed_at, false)) AS published
+  FROM m JOIN closed USING (window_start) WHERE closed_at IS NOT NULL
+  GROUP BY window_start, region, entity, url
+)
+SELECT window_start, region, entity, CAST(sum(late) AS BIGINT) AS late_mentions,
+       count(url) FILTER (WHERE in_time > 0) AS published_articles, count(url) AS articles,
+       avg(published) FILTER (WHERE url IS NOT NULL) AS published_sentiment,
+       avg(s) FILTER (WHERE url IS NOT NULL) AS avg_sentiment
+FROM u GROUP BY window_start, region, entity HAVING sum(late) > 0
+"""

@@ -92,6 +92,12 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.lexicon_coverage(articles(spark, tables_dir), res)
 
 
+def lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the sentiment lexicon lacks, for those who extend it."""
+    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
+    return tx.lexicon_gaps(articles(spark, tables_dir).select(*KEYS, "body", "lang"), res)
+
+
 def window_table(mentions: DataFrame) -> DataFrame:
     """Scored mentions pooled per 30-minute window, region, entity and URL."""
     return win.url_partials(mentions.where(F.col("timestamp").isNotNull()).withColumn(

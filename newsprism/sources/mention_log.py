@@ -14,12 +14,12 @@ def _with_fields(log: DataFrame) -> DataFrame:
         "_polarity", pk.polarity_of_field(pk.field(F.col("_parts"), 1)))
 
 
-def unpack(log: DataFrame) -> DataFrame:
+def unpack(log: DataFrame, *more: str) -> DataFrame:
     """Typed mentions from packed text, keeping the legacy split behaviour.
 
     entity = field 1 (not trimmed), sentiment = field 2 with '--' repaired,
     url = field 3 (later fields dropped). Rows with fewer than three fields or
-    an unreadable polarity are left out.
+    an unreadable polarity are left out. ``more`` names columns of the log to keep.
     """
     f = _with_fields(log)
     return f.where((F.size("_parts") >= 3) & F.col("_polarity").isNotNull()).select(
@@ -27,7 +27,7 @@ def unpack(log: DataFrame) -> DataFrame:
         pk.field(F.col("_parts"), 0).alias("entity"),
         F.col("_polarity").alias("sentiment"),
         pk.field(F.col("_parts"), 2).alias("url"),
-        "region", "timestamp",
+        "region", "timestamp", *more,
     )
 
 

@@ -141,3 +141,26 @@ def test_decode_golden_cases(spark):
         [9, 10, 11, 12, 13, 99], "bad_json")
     routed = {r.offset: r.lang for r in messages.route(messages.decode(recs)).collect()}
     assert routed == {0: "en", 1: "pt", 7: "en", 8: "es"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciliation_publishes_what_never_arrived(spark, tmp_path, scale):
+    docs = spark.read.parquet(f"{tables_dir(scale)}/feed_docs.parquet")
+    topic = spark.read.parquet(f"{tables_dir(scale)}/feed_topic.parquet")
+    fields = messages.ARTICLE_COLUMNS
+    arrived = {tuple(r) for r in messages.decode(topic).select(*fields).collect()}
+    articles = feed.flatten(docs)
+    expected = [r for r in rows_of_spark(articles)]
+    sent = {tuple(r) for r in articles.select(*fields).collect()}
+    missing = FJ.reconcile_export(docs, topic, str(tmp_path / "first"))
+    assert_same_rows(rows_of_spark(missing), [
+        row for row, r in zip(expected, articles.select(*fields).collect())
+        if tuple(r) not in arrived])
+    unexpected = spark.read.parquet(str(tmp_path / "first" / "unexpected")).select(*fields)
+    assert {tuple(r) for r in unexpected.collect()} == arrived - sent
+    # With the articles that were published again on the topic, none is missing.
+    again = spark.read.parquet(str(tmp_path / "first" / "messages")).select(
+        "value", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"))
+    whole = topic.select(*again.columns).unionByName(again)
+    assert FJ.reconcile_export(docs, whole, str(tmp_path / "second")).count() == 0

@@ -22,6 +22,7 @@ CASES = [
     ("sliding_window_report", M.sliding_window_report, M.SLIDING_WINDOW_REPORT_SQL),
     ("sentiment_histogram", M.sentiment_histogram, M.SENTIMENT_HISTOGRAM_SQL),
     ("late_arrivals", M.late_arrivals, M.LATE_ARRIVALS_SQL),
+    ("window_restatement", M.window_restatement, M.WINDOW_RESTATEMENT_SQL),
     ("coverage_rollup", M.coverage_rollup, M.COVERAGE_ROLLUP_SQL),
 ]
 

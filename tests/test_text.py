@@ -1,4 +1,5 @@
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from newsprism.operators import text as tx
@@ -177,3 +178,23 @@ def test_category_sentiment(spark, sf001):
                  sum(sum(s) / len(s) for s in x.values()) / len(x))
                 for group, x in per_article.items()]
     assert_same_rows(rows_of_spark(T.category_sentiment(spark, sf001)), rows_of_python(expected))
+
+
+def test_lexicon_gaps(spark, corpus):
+    d, arts, res = corpus
+    found = {}
+    for a in arts:
+        for s in B.sentences(a.body) if a.body else ():
+            words = {w for w in regex.findall(r"\p{L}+", s[3].lower())}
+            lexicon = res.lexicon.get(a.lang, {})
+            scored = ([B.polarity(s[3], a.lang, res.lexicon, res.negators)]
+                      if words & lexicon.keys() else [])
+            for w in words - lexicon.keys() - res.stop_words.get(a.lang, set()) - res.negators.get(
+                    a.lang, set()):
+                found.setdefault((a.lang, w), []).append(scored)
+    expected = []
+    for key, rows in found.items():
+        values = [v for scored in rows for v in scored]
+        expected.append((*key, len(rows), len(values),
+                         sum(values) / len(values) if values else None))
+    assert_same_rows(rows_of_spark(T.lexicon_gaps(spark, d)), rows_of_python(expected))
