@@ -26,9 +26,6 @@ EXCLUDED_REGIONS = ("canada",)
 LANGUAGE_BY_REGION = {"brazil": "pt", "united states": "en"}
 DEFAULT_LANGUAGE = "es"
 
-# Characters removed before the alphabetic test of an entity (the entity keeps them).
-ALPHA_TEST_IGNORED = ".- #"
-
 # Event-time rules of the window job.
 WATERMARK_DELAY = "15 minutes"
 WINDOW_DURATION = "30 minutes"

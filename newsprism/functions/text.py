@@ -23,6 +23,10 @@ Rules:
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+from os.path import commonprefix
+
 # Boundary between sentences: the space after a closing mark, except after an
 # initial such as the second '.' of 'U.S.'.
 SENTENCE_BOUNDARY = r"(?<=[.!?])(?<!(?<!\p{L})\p{Lu}[.!?]) "
@@ -95,16 +99,31 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {lit(WORD)}, 0)"
 
 
-def polarity(tokens: str, lexicon: str, negators: str) -> str:
+def polarity(tokens: str, value_of, negators: str) -> str:
     """Mean lexicon polarity of ``tokens`` with negation, 0.0 without any lexicon token.
 
-    ``lexicon`` is a map<string,int> of thousandths and ``negators`` an
-    array<string>. Contributions are summed as exact integers (half
+    ``value_of`` gives the SQL for a token's value in thousandths (null if it has none) and
+    ``negators`` is an array<string>. Contributions are summed as exact integers (half
     thousandths), so the order of summation cannot change the result.
     """
     contrib = (
-        f"filter(transform({tokens}, (t, i) -> try_element_at({lexicon}, t) * "
+        f"filter(transform({tokens}, (t, i) -> {value_of('t')} * "
         f"if(i > 0 AND array_contains({negators}, get({tokens}, i - 1)), -1, 2)), c -> c IS NOT NULL)"
     )
     return (f"coalesce(try_divide(aggregate({contrib}, 0L, (a, c) -> a + c), "
             f"2000.0D * size({contrib})), 0.0D)")
+
+
+def any_of(words) -> str:
+    """Regex for any of ``words``, the longest that fits first.
+
+    Words with a common beginning share it, so a position is not tried word by word.
+    """
+    branches = []
+    for _, group in groupby(sorted(w for w in words if w), key=lambda w: w[0]):
+        group = list(group)
+        start = commonprefix(group)
+        branches.append(re.escape(start) + any_of({w[len(start):] for w in group}))
+    if not branches:
+        return ""
+    return f"(?:{'|'.join(branches)})" + ("?" if "" in words else "")

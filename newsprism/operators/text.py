@@ -21,28 +21,32 @@ def _carry(df: DataFrame, drop: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in drop]
 
 
-def sentences(articles: DataFrame, with_ends: bool = False) -> DataFrame:
-    """One row per sentence: sentence_idx, start, end (exclusive), text; body dropped.
+def _split_articles(articles: DataFrame) -> DataFrame:
+    """Articles that have a body, with their sentences in place of it.
 
-    Null or empty bodies give no rows. With ``with_ends`` each row also holds
-    the article's array of sentence ends (``sentence_ends``).
+    ``_parts`` holds the sentence texts, ``_starts`` and ``sentence_ends`` (exclusive) their offsets.
     """
     keep = _carry(articles, ["body"])
     parts = F.expr(tx.sentence_parts(tx.clean_body("body")))
-    staged = articles.where(F.col("body").isNotNull() & (F.col("body") != "")).select(
-        *keep, parts.alias("_parts"))
-    staged = staged.withColumn("_starts", F.expr(tx.part_starts("_parts")))
-    extra = []
-    if with_ends:
-        staged = staged.withColumn("sentence_ends", F.expr(
-            "zip_with(_starts, _parts, (s, p) -> s + length(p))"))
-        extra = ["sentence_ends"]
-    exploded = staged.select(
-        *keep, *extra,
+    return (articles.where(F.col("body").isNotNull() & (F.col("body") != ""))
+            .select(*keep, parts.alias("_parts"))
+            .withColumn("_starts", F.expr(tx.part_starts("_parts")))
+            .withColumn("sentence_ends", F.expr(
+                "zip_with(_starts, _parts, (s, p) -> s + length(p))")))
+
+
+def sentences(articles: DataFrame) -> DataFrame:
+    """One row per sentence: sentence_idx, start, end (exclusive), text; body dropped.
+
+    Null or empty bodies give no rows.
+    """
+    keep = _carry(articles, ["body"])
+    exploded = _split_articles(articles).select(
+        *keep,
         F.posexplode(F.arrays_zip(F.col("_parts").alias("text"), F.col("_starts").alias("start")))
         .alias("sentence_idx", "_s"))
     return exploded.select(
-        *keep, *extra, F.col("sentence_idx").cast("int"), F.col("_s.start").alias("start"),
+        *keep, F.col("sentence_idx").cast("int"), F.col("_s.start").alias("start"),
         (F.col("_s.start") + F.length("_s.text")).alias("end"), F.col("_s.text").alias("text"))
 
 
@@ -60,51 +64,55 @@ def entity_candidates(sentence_rows: DataFrame) -> DataFrame:
              F.col("_c.text").alias("entity"))
 
 
-def validity(entity: Column, lang: Column, res: LanguageResources) -> Column:
-    """Entity (already trimmed) is non-empty, alphabetic apart from '.- #', and not a stop word."""
-    stop = F.coalesce(F.try_element_at(F.expr(res.stop_words_sql()), lang),
-                      F.expr("cast(array() as array<string>)"))
-    alpha = F.translate(entity, tx.ALPHA_TEST_IGNORED, "").rlike(tx.ALPHA_ONLY)
-    return (entity != "") & F.coalesce(alpha, F.lit(False)) & ~F.array_contains(
-        stop, F.lower(entity))
+def _valid_sql(entity: str, res: LanguageResources, lang: str = "lang") -> str:
+    """SQL: a trimmed entity is non-empty, alphabetic apart from '.- #', and not a stop word."""
+    stop = (f"coalesce(try_element_at({res.stop_words_sql()}, {lang}), "
+            f"cast(array() as array<string>))")
+    return (f"{entity} != '' AND {tx.is_alphabetic_entity(entity)} "
+            f"AND NOT array_contains({stop}, lower({entity}))")
 
 
 def filter_entities(candidates: DataFrame, res: LanguageResources) -> DataFrame:
     """Trim each candidate (Unicode white space) and add ``valid``."""
     trimmed = candidates.withColumn("entity", F.expr(tx.trim_unicode("entity")))
-    return trimmed.withColumn("valid", validity(F.col("entity"), F.col("lang"), res))
+    return trimmed.withColumn("valid", F.expr(_valid_sql("entity", res)))
 
 
-def polarity_column(res: LanguageResources, text: str = "text", lang: str = "lang") -> Column:
-    lexicon = (f"coalesce(try_element_at({res.lexicon_sql()}, {lang}), "
-               f"cast(map() as map<string,int>))")
+def polarity_sql(res: LanguageResources, text: str = "text", lang: str = "lang") -> str:
+    """SQL: polarity of a sentence from the lexicon and the negators of its language."""
     negators = (f"coalesce(try_element_at({res.negators_sql()}, {lang}), "
                 f"cast(array() as array<string>))")
-    return F.expr(tx.polarity(tx.words(text), lexicon, negators))
+    return tx.polarity(tx.words(text), lambda t: res.lexicon_value_sql(t, lang), negators)
 
 
 def pooled_polarity_column(res: LanguageResources, text: str = "text") -> Column:
     """Polarity from one lexicon shared by all languages (no negation)."""
-    return F.expr(tx.polarity(tx.words(text), res.pooled_lexicon_sql(),
+    return F.expr(tx.polarity(tx.words(text), res.pooled_value_sql,
                               "cast(array() as array<string>)"))
 
 
 def sentence_polarity(sentence_rows: DataFrame, res: LanguageResources) -> DataFrame:
-    return sentence_rows.withColumn("polarity", polarity_column(res))
+    return sentence_rows.withColumn("polarity", F.expr(polarity_sql(res)))
 
 
-def mention_sentiment(articles: DataFrame, res: LanguageResources) -> DataFrame:
+def mention_sentiment(articles: DataFrame, res: LanguageResources,
+                      with_scored: bool = False) -> DataFrame:
     """One row per valid entity occurrence, scored by the polarity of its sentence.
 
     Candidates never span a sentence boundary, so each one's sentence is the
     one it was found in. Only sentences holding a valid entity are scored.
-    Output keeps the article columns (body dropped) plus start, entity, sentiment.
+    Output keeps the article columns (body dropped) plus start, entity, sentiment and, on request,
+    ``scored``: whether the sentence has a word of the lexicon.
     """
     sents = sentences(articles)
     keep = _carry(sents, ["text", "start", "end", "sentence_idx"])
     valid_cands = F.expr(valid_candidates_sql(res))
     with_cands = sents.withColumn("_vc", valid_cands).where(F.size("_vc") > 0)
-    scored = with_cands.withColumn("_pol", polarity_column(res))
+    scored = with_cands.withColumn("_pol", F.expr(polarity_sql(res)))
+    if with_scored:
+        keep = keep + ["scored"]
+        scored = scored.withColumn("scored", F.expr(
+            f"exists({tx.words('text')}, t -> {res.lexicon_value_sql('t')} IS NOT NULL)"))
     return scored.select(
         *keep, F.col("start").alias("_base"), "_pol", F.explode("_vc").alias("_m")
     ).select(*keep, (F.col("_base") + F.col("_m.start")).cast("int").alias("start"),
@@ -113,22 +121,11 @@ def mention_sentiment(articles: DataFrame, res: LanguageResources) -> DataFrame:
 
 def valid_candidates_sql(res: LanguageResources, text: str = "text", lang: str = "lang") -> str:
     """SQL: array<struct<start,entity>> of the valid, trimmed entity candidates of a sentence."""
-    stop = (f"coalesce(try_element_at({res.stop_words_sql()}, {lang}), "
-            f"cast(array() as array<string>))")
     trimmed = tx.trim_unicode("c.text")
     return (
         f"filter(transform({tx.matches_with_starts(text, tx.ENTITY_CANDIDATE)}, "
         f"c -> named_struct('start', c.start, 'entity', {trimmed})), "
-        f"c -> c.entity != '' AND {tx.is_alphabetic_entity('c.entity')} "
-        f"AND NOT array_contains({stop}, lower(c.entity)))")
-
-
-def polarity_sql(res: LanguageResources, text: str = "text", lang: str = "lang") -> str:
-    lexicon = (f"coalesce(try_element_at({res.lexicon_sql()}, {lang}), "
-               f"cast(map() as map<string,int>))")
-    negators = (f"coalesce(try_element_at({res.negators_sql()}, {lang}), "
-                f"cast(array() as array<string>))")
-    return tx.polarity(tx.words(text), lexicon, negators)
+        f"c -> {_valid_sql('c.entity', res, lang)})")
 
 
 def register_mention_function(spark, res: LanguageResources,
@@ -201,25 +198,17 @@ def tag_with_model(articles: DataFrame, tagger_factory, res: LanguageResources)
                            PandasUDFType.SCALAR)
 
     keep = _carry(articles, ["body"])
-    clean = F.expr(tx.clean_body("body"))
-    parts = F.expr(tx.sentence_parts("_clean"))
-    staged = articles.where(F.col("body").isNotNull() & (F.col("body") != "")).select(
-        *keep, clean.alias("_clean")).withColumn("_parts", parts)
-    staged = staged.withColumn("_starts", F.expr(tx.part_starts("_parts")))
-    staged = staged.withColumn("sentence_ends", F.expr(
-        "zip_with(_starts, _parts, (s, p) -> s + length(p))"))
-    staged = staged.withColumn("_pols", F.expr(
-        f"transform(_parts, text -> {polarity_sql(res)})"))
-    tagged = staged.withColumn("_m", run_model(F.col("_clean"), F.col("lang")))
-    mentions = tagged.select(*keep, "sentence_ends", "_pols", F.explode("_m").alias("_x")).select(
-        *keep, "sentence_ends", "_pols", F.col("_x.start").alias("start"),
-        F.col("_x.text").alias("entity"))
-    checked = filter_entities(mentions, res).where("valid").drop("valid")
-    placed = checked.withColumn("sentence_idx", F.size(F.filter(
-        "sentence_ends", lambda e: e < F.col("start"))).cast("int")).where(
-        F.col("sentence_idx") < F.size("sentence_ends"))
-    return placed.select(*keep, "start", "entity", "sentence_idx",
-                         F.get("_pols", F.col("sentence_idx")).alias("sentiment"))
+    # The cleaned body rides along, since the model reads it whole.
+    split = _split_articles(articles.withColumn("_clean", F.expr(tx.clean_body("body"))))
+    tagged = split.select(
+        *keep, "sentence_ends",
+        F.expr(f"transform(_parts, text -> {polarity_sql(res)})").alias("_polarities"),
+        run_model(F.col("_clean"), F.col("lang")).alias("mentions"))
+    scored = F.expr(f"transform({_PLACED}, p -> named_struct('start', p.mention.start, "
+                    "'entity', p.mention.text, 'sentence_idx', p.sentence_idx, "
+                    "'sentiment', get(_polarities, p.sentence_idx)))")
+    mentions = tagged.select(*keep, F.explode(scored).alias("_m")).select(*keep, "_m.*")
+    return filter_entities(mentions, res).where("valid").drop("valid")
 
 
 def gazetteer_tagger(names_by_lang: dict):
@@ -254,16 +243,32 @@ def gazetteer_tagger(names_by_lang: dict):
     return factory
 
 
-def assign_sentences(mentions: DataFrame) -> DataFrame:
-    """As-of assignment: sentence_idx = first sentence whose end is at or after the start.
+# SQL: an article's ``mentions``, each with the first sentence whose end is at or after its start.
+# Those past the last end have no sentence and are left out.
+_PLACED = ("filter(transform(mentions, m -> named_struct('mention', m, 'sentence_idx', "
+           "size(filter(sentence_ends, e -> e < m.start)))), "
+           "p -> p.sentence_idx < size(sentence_ends))")
+
+
+def assign_sentences(articles: DataFrame) -> DataFrame:
+    """As-of assignment: one row per mention, with the sentence_idx of its sentence.
 
-    ``mentions`` carries the article's ``sentence_ends`` (ascending); mentions
-    past the last end are dropped. The lookup is per row, so no join emits
-    mention-sentence pairs.
+    Each article has its ``mentions`` (array of structs with a ``start``) and ``sentence_ends``
+    (ascending). They are matched inside the article's row, so there is no join and no mention
+    row carries the ends. Other columns are kept.
     """
-    idx = F.size(F.filter("sentence_ends", lambda e: e < F.col("start")))
-    return mentions.withColumn("sentence_idx", idx.cast("int")).where(
-        F.col("sentence_idx") < F.size("sentence_ends")).drop("sentence_ends")
+    keep = _carry(articles, ["mentions", "sentence_ends"])
+    return articles.select(*keep, F.explode(F.expr(_PLACED)).alias("_p")).select(
+        *keep, "_p.mention.*", "_p.sentence_idx")
+
+
+def article_mentions(articles: DataFrame, res: LanguageResources) -> DataFrame:
+    """Articles with the arrays that ``assign_sentences`` reads, in place of their body."""
+    mentions = (f"flatten(zip_with(_parts, _starts, (text, base) -> transform("
+                f"{valid_candidates_sql(res)}, v -> named_struct("
+                f"'start', cast(base + v.start AS int), 'entity', v.entity))))")
+    return _split_articles(articles).select(
+        *_carry(articles, ["body"]), "sentence_ends", F.expr(mentions).alias("mentions"))
 
 
 def gazetteer_matches(articles: DataFrame, res: LanguageResources) -> DataFrame:
@@ -291,13 +296,11 @@ def entity_positions(valid_mentions: DataFrame, keys: Sequence[str]) -> DataFram
 
 def lexicon_coverage(articles: DataFrame, res: LanguageResources) -> DataFrame:
     """Per language: body tokens, tokens in the lexicon and distinct lexicon tokens seen."""
-    lexicon = (f"coalesce(try_element_at({res.lexicon_sql()}, lang), "
-               f"cast(map() as map<string,int>))")
     toks = articles.where(F.col("body").isNotNull()).select(
         "lang", F.expr(tx.words("body")).alias("_t"))
     matched = toks.select(
         "lang", F.size("_t").alias("_n"),
-        F.expr(f"filter(_t, t -> try_element_at({lexicon}, t) IS NOT NULL)").alias("_m"))
+        F.expr(f"filter(_t, t -> {res.lexicon_value_sql('t')} IS NOT NULL)").alias("_m"))
     per_doc = matched.select("lang", "_n", F.size("_m").alias("_k"), F.explode_outer(
         F.array_distinct("_m")).alias("token"))
     per_token = per_doc.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("_docs"))

@@ -50,9 +50,9 @@ def entity_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.gazetteer_matches(a, res).select(*KEYS, "start", "name")
 
 
-def _candidates(spark, tables_dir, with_ends=False):
+def _candidates(spark, tables_dir):
     a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
-    return tx.entity_candidates(tx.sentences(a, with_ends=with_ends))
+    return tx.entity_candidates(tx.sentences(a))
 
 
 def entity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +69,8 @@ def sentence_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mention_sentence_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = _res(spark, tables_dir, ("stop_words",))
-    cands = tx.filter_entities(_candidates(spark, tables_dir, with_ends=True), res)
-    valid = cands.where("valid").drop("sentence_idx")
-    return tx.assign_sentences(valid).select(*KEYS, "start", "sentence_idx")
+    a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
+    return tx.assign_sentences(tx.article_mentions(a, res)).select(*KEYS, "start", "sentence_idx")
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

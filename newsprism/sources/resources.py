@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.catalog import read_table
 from newsprism.config import MAX_RESOURCE_ROWS
-from newsprism.functions.text import lit
+from newsprism.functions.text import any_of, lit
 
 
 def _bounded_rows(df: DataFrame, name: str, limit: int):
@@ -75,16 +75,24 @@ class LanguageResources:
                 inner.append(f"{lit(lang)}, cast(map() as map<string,int>)")
         return f"map({', '.join(inner)})"
 
-    def pooled_lexicon_sql(self) -> str:
-        """One lexicon for all languages: each token's mean value over the languages listing it."""
+    def lexicon_value_sql(self, token: str, lang: str = "lang") -> str:
+        """Value of a token in the lexicon of a language, null if it has none.
+
+        A map literal is searched entry by entry, so the few tokens that some lexicon lists are
+        told from the rest first, by a list that Spark looks up by hash.
+        """
+        listed = {t for entries in self.lexicon.values() for t in entries}
+        return _listed_only(token, listed,
+                            f"try_element_at(try_element_at({self.lexicon_sql()}, {lang}), {token})")
+
+    def pooled_value_sql(self, token: str) -> str:
+        """Mean value of a token over the languages that list it, null if none does."""
         pooled: dict[str, list[int]] = {}
         for entries in self.lexicon.values():
             for t, v in entries.items():
                 pooled.setdefault(t, []).append(v)
-        if not pooled:
-            return "cast(map() as map<string,int>)"
         body = ", ".join(f"{lit(t)}, {round(sum(v) / len(v))}" for t, v in sorted(pooled.items()))
-        return f"map({body})"
+        return _listed_only(token, pooled, f"try_element_at(map({body}), {token})")
 
     def gazetteer_patterns(self) -> dict[str, str]:
         """Per language, one regex matching any known name, longest names first.
@@ -94,13 +102,21 @@ class LanguageResources:
         """
         out = {}
         for lang, names in self.gazetteer.items():
-            ordered = sorted((n for n in names if n), key=lambda n: (-len(n), n))
-            if ordered:
-                alternation = "|".join(re.escape(n) for n in ordered)
-                out[lang] = r"(?<![\p{L}\p{N}])(?:" + alternation + r")(?![\p{L}\p{N}])"
+            names = {n for n in names if n}
+            if names:
+                first = "".join(sorted({re.escape(n[0]) for n in names}))
+                out[lang] = (rf"(?=[{first}])(?<![\p{{L}}\p{{N}}]){any_of(names)}"
+                             r"(?![\p{L}\p{N}])")
         return out
 
 
+def _listed_only(token: str, listed, value: str) -> str:
+    """SQL: ``value`` for tokens among ``listed``, null for all others."""
+    if not listed:
+        return "cast(null as int)"
+    return f"if({token} IN ({', '.join(lit(t) for t in sorted(listed))}), {value}, null)"
+
+
 def _map_of_arrays(d: dict[str, set[str]]) -> str:
     if not d:
         return "cast(map() as map<string,array<string>>)"

@@ -113,8 +113,8 @@ def test_golden_text_case(spark):
                    (69, "U.S", 0.0), (87, "Boeing", -0.35)]
     spans = [(r.start, r.end) for r in tx.sentences(a).orderBy("sentence_idx").collect()]
     assert spans == [(0, 21), (22, 50), (51, 86), (87, 106)]
-    m = spark.createDataFrame([(1, s, [21, 50, 86, 106]) for s in (0, 21, 22, 106, 107)],
-                              "id int, start int, sentence_ends array<int>")
+    m = spark.createDataFrame([(1, [(s,) for s in (0, 21, 22, 106, 107)], [21, 50, 86, 106])],
+                              "id int, mentions array<struct<start:int>>, sentence_ends array<int>")
     assigned = {r.start: r.sentence_idx for r in tx.assign_sentences(m).collect()}
     assert assigned == {0: 0, 21: 0, 22: 1, 106: 3}
 
