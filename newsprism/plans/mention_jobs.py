@@ -53,6 +53,11 @@ def entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cov.cooccurrence(mention_unpack(spark, tables_dir))
 
 
+def entity_name_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of entities whose spelling varies, such as '#Velmora' and 'Velmora-'."""
+    return cov.merge_names(mention_unpack(spark, tables_dir))
+
+
 def entity_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cov.first_seen(mention_unpack(spark, tables_dir))
 

@@ -145,6 +145,31 @@ def feed_to_report(spark: SparkSession, tables_dir: str, work: str | None = None
     return publish_from_mentions(tx.mention_sentiment(a, res), work)
 
 
+def entity_report_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entity report per analysis language, with the mentions that the lexicon can score.
+
+    It covers the windows that ``messages_to_report`` keeps. An article seen in several regions of
+    a language counts once. The windows are written first, so that texts are analysed once.
+    """
+    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
+    a = articles(spark, tables_dir).select(*KEYS, "body", "lang", "url", "timestamp")
+    pooled = [F.sum("sentiment_sum").alias("sentiment_sum"), F.sum("mentions").alias("mentions"),
+              F.sum("scored_mentions").alias("scored_mentions")]
+    windows = os.path.join(scratch_dir(spark, "report-by-language"), "windows")
+    (tx.mention_sentiment(a, res, with_scored=True).where(F.col("timestamp").isNotNull())
+     .select(window_start(F.col("timestamp"), 1800).alias("window_start"), "lang", "entity", "url",
+             F.col("sentiment").alias("sentiment_sum"), F.lit(1).alias("mentions"),
+             F.col("scored").cast("int").alias("scored_mentions"))
+     .groupBy("window_start", "lang", "entity", "url").agg(*pooled).write.parquet(windows))
+    state = spark.read.parquet(windows)
+    per_url = win.retain(state, win.latest_window_start(state)).groupBy(
+        "lang", "entity", "url").agg(*pooled)
+    mean = F.when(F.col("url").isNotNull(), F.col("sentiment_sum") / F.col("mentions"))
+    return per_url.groupBy("lang", "entity").agg(
+        F.count("url").alias("value"), F.avg(mean).alias("avg_sentiment"),
+        F.sum("mentions").alias("mentions"), F.sum("scored_mentions").alias("scored_mentions"))
+
+
 def category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw category and region: articles with mentions, mentions, mean article sentiment."""
     res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))

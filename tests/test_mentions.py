@@ -1,13 +1,17 @@
+import collections
 import math
+import unicodedata
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from newsprism.operators import coverage as cov
 from newsprism.plans import mention_jobs as M
 from newsprism.sources import mention_log as ml
 
 from .conftest import tables_dir
-from .helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from .helpers import assert_same_rows, duck, rows_of_duck, rows_of_python, rows_of_spark
 
 CASES = [
     ("mention_unpack", M.mention_unpack, M.MENTION_UNPACK_SQL),
@@ -116,3 +120,41 @@ def test_heavy_hitters_within_bounds(spark, sf001):
     assert {e for e, n in counts.items() if n > 0.01 * total} <= found.keys()
     assert all(counts[e] >= 0.009 * total and abs(counts[e] / total - share) <= 0.001
                for e, share in found.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entity_name_merge(spark, scale):
+    rows = M.mention_unpack(spark, tables_dir(scale)).collect()
+
+    def form(text):
+        text = unicodedata.normalize("NFD", text.lower())
+        return regex.sub(r"[^\p{L}\p{Nd}]", "", text)
+
+    texts = collections.Counter(r.entity for r in rows)
+    names = {}
+    for text in sorted(texts, key=lambda t: (-texts[t], t)):
+        names.setdefault(form(text), text)
+    groups = collections.defaultdict(list)
+    for r in rows:
+        if form(r.entity):
+            groups[r.region, names[form(r.entity)]].append(r)
+    expected = []
+    for (region, name), members in groups.items():
+        by_url = collections.defaultdict(list)
+        for r in members:
+            if r.url is not None:
+                by_url[r.url].append(r.sentiment)
+        means = [math.fsum(v) / len(v) for v in by_url.values()]
+        expected.append((region, name, len({r.entity for r in members}), len(members), len(means),
+                         math.fsum(means) / len(means) if means else None))
+    got = rows_of_spark(M.entity_name_merge(spark, tables_dir(scale)))
+    assert_same_rows(got, rows_of_python(expected))
+
+
+def test_spelling_variants_get_the_most_frequent_name(spark):
+    """Mentions made up for the test; '--' has neither letter nor digit."""
+    rows = [("peru", e, u, 0.5, None) for e, u in
+            [("Velmora", "a"), ("Velmora", "b"), ("#Velmora", "a"), (" VÉLMORA-", "c"), ("--", "d")]]
+    m = spark.createDataFrame(rows, "region string, entity string, url string, sentiment double, "
+                                    "timestamp timestamp")
+    assert [tuple(r) for r in cov.merge_names(m).collect()] == [("peru", "Velmora", 3, 4, 3, 0.5)]

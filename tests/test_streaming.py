@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from newsprism.functions.times import window_start
+from newsprism.operators import archive
 from newsprism.operators import report as rpt
 from newsprism.operators import text as tx
 from newsprism.operators import windows as win
@@ -12,7 +13,7 @@ from newsprism.sources import messages, window_lines
 from newsprism.sources.resources import load_resources
 from newsprism.streaming import jobs as S
 
-from .helpers import assert_same_rows, rows_of_spark
+from .helpers import assert_same_rows, rows_of_python, rows_of_spark
 
 
 def test_stream_windows_equal_batch_rule(spark, sf001):
@@ -116,3 +117,28 @@ def test_live_service_keeps_running_and_resumes(spark, sf001, tmp_path):
     articles = rpt.article_sentiment(R.retained_state(unzipped))
     assert_same_rows(rows_of_spark(rpt.published_report(spark, f"{work}/countries")),
                      rows_of_spark(rpt.country_report(rpt.entity_report(articles), articles)))
+
+
+def test_article_archive_keeps_the_newest_version(spark, sf001):
+    topic = spark.read.parquet(f"{sf001}/feed_topic.parquet")
+    records = messages.parse_records(topic).where("reject_reason is null and url is not null")
+    by_url = {}
+    for r in sorted(records.collect(), key=lambda r: (r.broker_time, r.partition, r.offset)):
+        by_url.setdefault(r.url, []).append(r)
+    expected = [(url, r[-1].body, r[-1].title, r[-1].summary, r[-1].region, r[-1].timestamp,
+                 r[-1].rawCategory, len(r), r[0].broker_time, r[-1].broker_time)
+                for url, r in by_url.items()]
+    assert any(row[7] > 1 for row in expected)
+    for size in (300, 100_000):
+        assert_same_rows(rows_of_spark(S.article_archive(spark, sf001, size)),
+                         rows_of_python(expected))
+
+
+def test_replayed_batch_leaves_the_archive_as_it_was(spark, sf001, tmp_path):
+    parsed = messages.parse_records(spark.read.parquet(f"{sf001}/feed_topic.parquet"))
+    add = S.archive_batches(str(tmp_path))
+    add(parsed, 0)
+    once = rows_of_spark(archive.archive(spark.read.parquet(f"{tmp_path}/versions")))
+    add(parsed, 0)
+    again = rows_of_spark(archive.archive(spark.read.parquet(f"{tmp_path}/versions")))
+    assert_same_rows(again, once)

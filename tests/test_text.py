@@ -1,7 +1,12 @@
+import collections
+import datetime as dt
+import math
+
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from newsprism.functions import text
 from newsprism.operators import text as tx
 from newsprism.plans import feed_jobs as FJ
 from newsprism.plans import message_jobs as MJ
@@ -198,3 +203,42 @@ def test_lexicon_gaps(spark, corpus):
         expected.append((*key, len(rows), len(values),
                          sum(values) / len(values) if values else None))
     assert_same_rows(rows_of_spark(T.lexicon_gaps(spark, d)), rows_of_python(expected))
+
+
+def test_report_by_language(spark, corpus):
+    d, arts, res = corpus
+    rows = []
+    for a in arts:
+        if not a.body or a.timestamp is None:
+            continue
+        sents = B.sentences(a.body)
+        window = int(a.timestamp.replace(tzinfo=dt.timezone.utc).timestamp()) // 1800
+        for idx, _, entity in B.candidates(a.body):
+            if B.valid(entity, a.lang, res.stop_words):
+                sentence = sents[idx][3]
+                words = regex.findall(r"\p{L}+", sentence.lower())
+                rows.append((window, a.lang, entity.strip(), a.url,
+                             B.polarity(sentence, a.lang, res.lexicon, res.negators),
+                             any(w in res.lexicon.get(a.lang, {}) for w in words)))
+    newest = max(r[0] for r in rows)
+    groups = collections.defaultdict(list)
+    for r in rows:
+        if r[0] >= newest - 1:
+            groups[r[1:3]].append(r)
+    expected = []
+    for key, members in groups.items():
+        by_url = collections.defaultdict(list)
+        for r in members:
+            if r[3] is not None:
+                by_url[r[3]].append(r[4])
+        means = [math.fsum(v) / len(v) for v in by_url.values()]
+        expected.append((*key, len(means), math.fsum(means) / len(means) if means else None,
+                         len(members), sum(r[5] for r in members)))
+    assert_same_rows(rows_of_spark(T.entity_report_by_language(spark, d)), rows_of_python(expected))
+
+
+def test_any_of_takes_the_longest_word_that_fits():
+    words = ["Velmora", "Velmora do Sul", "Velmor", "V.", "Orre"]
+    pattern = regex.compile(text.any_of(words) + r"(?!\p{L})")
+    assert pattern.findall("Velmora do Sul, Velmora do Sulo, V. Velmor Orr Orre") == [
+        "Velmora do Sul", "Velmora", "V.", "Velmor", "Orre"]
