@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the registers of a distinct-count sketch: a standard error below 1%.
+DISTINCT_LG_REGISTERS = 14
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Counters of the frequent-items sketch, however many entities there are.
@@ -14,10 +14,14 @@ TRACKED_ITEMS = 50_000
 
 
 def approx_distinct_articles(mentions: DataFrame, keys: list[str],
-                             rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null URLs per group, from mergeable HyperLogLog++ sketches."""
+                             lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
+    """Estimated distinct non-null URLs per group, from mergeable HyperLogLog sketches.
+
+    A group with few URLs has a sketch of a few bytes, which matters where most groups are small.
+    """
+    sketch = F.hll_sketch_agg("url", lg_registers)
     return mentions.where(F.col("url").isNotNull()).groupBy(*keys).agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("articles_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("articles_est"))
 
 
 def approx_sentiment_quantiles(mentions: DataFrame,
