@@ -3,7 +3,8 @@
 The work goes in three steps. Every document's windows are cut into runs (``repeats``). Runs meet
 by key in one shuffle; equal runs settle each other there, whatever their number. Only runs that
 share a key with different ones are left: their text is read once more, gathered by key, and
-searched for the windows that they have in common.
+searched for the windows that they have in common. A key that very many runs share is not gathered:
+its windows meet one by one, each by its own content.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsprism.llm.arrays import Texts, mix, steps, texts_of
+from newsprism.llm.arrays import Texts, mix, run_hash, steps, texts_of
 from newsprism.llm.lookup import text_tag, with_findings
 from newsprism.llm.repeats import Runs, window_runs
 from newsprism.llm.storage import stored
@@ -32,6 +33,9 @@ Search = Callable[[list[tuple[int, np.ndarray]]], Iterator[tuple[int, int, int]]
 # Values that one search takes in, if their keys have no more.
 SEARCH_UNITS = 1 << 20
 
+# Runs of one key that one search takes in. The windows of keys with more meet one by one.
+CROWD = 4096
+
 
 def _gathered(column: pa.Array, units: Units, window: int, gram: int) -> Runs:
     parts = []
@@ -113,32 +117,52 @@ def _met(runs: DataFrame, keep_first: bool) -> DataFrame:
         elsewhere = again | F.coalesce(F.col("after") == F.col("content"), F.lit(False))
     return (runs.withColumns({"before": before, "after": after,
                               "least": F.min("content").over(by_key),
-                              "most": F.max("content").over(by_key)})
+                              "most": F.max("content").over(by_key),
+                              "runs": F.count(F.lit(1)).over(by_key)})
             .select("doc_id", "tag", "start", "windows", "key",
                     (F.col("repeated") | elsewhere).alias("repeated"),
-                    (~again & (F.col("least") != F.col("most"))).alias("searched"))
+                    (~again & (F.col("least") != F.col("most"))).alias("searched"),
+                    (F.col("runs") > CROWD).alias("crowded"))
             .where("repeated or searched"))
 
 
 def _values(docs: DataFrame, searched: DataFrame, units: Units, window: int) -> DataFrame:
-    """The values of each searched run."""
+    """The values of each searched run; of crowded keys each window, with its content as the key."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in steps(texts_of(batch.column(2))):
-                _, first, values = units(texts)
+                sums, first, values = units(texts)
                 found = batch.column(3).slice(row, len(texts))
                 runs = found.flatten()
                 start, windows, key = (runs.field(i).to_numpy() for i in range(3))
+                crowded = runs.field(3).to_numpy(zero_copy_only=False)
                 of = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy())
                 at = first[of] + start
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(of + row)), batch.column(1).take(pa.array(of + row)),
-                    pa.array(start), pa.array(key),
-                    pa.array([values[a:a + n].tobytes() for a, n in zip(at, windows + window - 1)],
-                             pa.binary())], names=["doc_id", "tag", "start", "key", "units"])
 
-    return with_findings(docs, searched, ["start", "windows", "key"], everything=False).mapInArrow(
+                def rows(run: np.ndarray, start: np.ndarray, key: np.ndarray, units: pa.Array):
+                    place = pa.array(of[run] + row)
+                    return pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(place), batch.column(1).take(place),
+                         pa.array(start.astype(np.int32)), pa.array(key), units],
+                        names=["doc_id", "tag", "start", "key", "units"])
+
+                run = np.flatnonzero(~crowded)
+                yield rows(run, start[run], key[run], pa.array(
+                    [values[a:a + n].tobytes() for a, n in zip(at[run], windows[run] + window - 1)],
+                    pa.binary()))
+                run = np.flatnonzero(crowded)
+                number = windows[run].astype(np.int64)
+                begins = np.cumsum(number) - number
+                run = np.repeat(run, number)
+                further = np.arange(len(run)) - np.repeat(begins, number)
+                for i in range(0, len(run), 100_000):
+                    part, on = run[i:i + 100_000], further[i:i + 100_000]
+                    yield rows(part, start[part] + on,
+                               run_hash(sums, at[part] + on, at[part] + on + window).view(np.int64),
+                               pa.nulls(len(part), pa.binary()))
+
+    return with_findings(docs, searched, ["start", "windows", "key", "crowded"], everything=False).mapInArrow(
         read, T.StructType([docs.schema["doc_id"], *_RUN_FIELDS[:2], _RUN_FIELDS[3],
                             T.StructField("units", T.BinaryType())]))
 
@@ -181,6 +205,18 @@ def _searched_spans(values: DataFrame, search: Search, dtype: str, window: int)
                 values.schema["doc_id"], *_RUN_FIELDS[:2], T.StructField("end", T.IntegerType())])))
 
 
+def _equal_windows(windows: DataFrame, window: int, keep_first: bool) -> DataFrame:
+    """Spans of single windows whose content (key) also stands elsewhere."""
+    in_order = Window.partitionBy("key").orderBy("doc_id", "start")
+    place = F.struct("doc_id", "start")
+    before = F.lag(place).over(in_order)
+    repeated = before.isNotNull() & ~before.eqNullSafe(place)
+    if not keep_first:
+        repeated = before.isNotNull() | F.lead(place).over(in_order).isNotNull()
+    return windows.withColumn("repeated", repeated).where("repeated").select(
+        "doc_id", "tag", "start", (F.col("start") + window).alias("end"))
+
+
 def with_repeated_spans(docs: DataFrame, units: Units, search: Search, dtype: str, window: int,
                         gram: int, keep_first: bool) -> DataFrame:
     """Each document (doc_id, tag, text) with ``found``, the spans covered by repeated windows.
@@ -193,8 +229,10 @@ def with_repeated_spans(docs: DataFrame, units: Units, search: Search, dtype: st
     met = stored(_met(_runs(docs, units, window, gram, keep_first), keep_first), "repeated-runs")
     spans = met.where("repeated").select(
         "doc_id", "tag", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
-    values = _values(docs, met.where("searched"), units, window)
-    found = stored(_searched_spans(values, search, dtype, window), "common-windows")
+    values = stored(_values(docs, met.where("searched"), units, window), "searched-runs")
+    found = _searched_spans(values.where("units is not null"), search, dtype, window).unionByName(
+        _equal_windows(values.where("units is null"), window, keep_first))
+    found = stored(found, "common-windows")
     return with_findings(docs, spans.unionByName(found), ["start", "end"], everything=True)
 
 

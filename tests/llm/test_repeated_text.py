@@ -64,6 +64,19 @@ def test_small_searches_find_the_same(spark, monkeypatch):
     assert sorted(got, key=repr) == sorted(bytes_by_force(rows, 60), key=repr)
 
 
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_crowded_keys_find_the_same(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    rows = odd_documents(seed=5)
+    found = suffix_dedup.without_repeated_bytes(spark.createDataFrame(rows, DOCUMENT), 30)
+    got = [(r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in found.collect()]
+    assert sorted(got, key=repr) == sorted(bytes_by_force(rows, 30), key=repr)
+    rows = unique_documents(seed=5)
+    found = automaton_dedup.without_repeated_passages(spark.createDataFrame(rows, DOCUMENT), 5)
+    got = [(r["doc_id"], r["n_words"], r["kept"]) for r in found.collect()]
+    assert sorted(got) == sorted(words_by_force(rows, 5))
+
+
 def test_repeated_rows_are_one_place_for_passages(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text, "", "", 0, 0)] * 2 + [(2, text, "", "", 0, 0)]
