@@ -191,6 +191,8 @@ def _searched_spans(values: DataFrame, search: Search, dtype: str, window: int)
         for batch in batches:
             doc_type = batch.column(0).type
             for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if held and row[:4] == held[-1][:4]:  # the same place, from a repeated row
+                    continue
                 if size >= SEARCH_UNITS and row[3] != last:
                     yield spans()
                     held, size = [], 0
@@ -200,7 +202,7 @@ def _searched_spans(values: DataFrame, search: Search, dtype: str, window: int)
         if held:
             yield spans()
 
-    return (values.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    return (values.repartition("key").sortWithinPartitions("key", "doc_id", "start", "tag")
             .mapInArrow(look, T.StructType([
                 values.schema["doc_id"], *_RUN_FIELDS[:2], T.StructField("end", T.IntegerType())])))
 

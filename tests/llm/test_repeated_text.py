@@ -85,6 +85,17 @@ def test_repeated_rows_are_one_place_for_passages(spark):
         [(1, text), (1, text), (2, "")]
 
 
+@pytest.mark.parametrize("crowd", [0, 4096])
+def test_repeated_rows_keep_what_a_later_text_shares(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    shared = " ".join(f"w{i}" for i in range(60))
+    first, later = f"{shared} a b c", f"x y {shared} z"
+    rows = [(1, first, "", "", 0, 0)] * 3 + [(2, later, "", "", 0, 0)]
+    found = automaton_dedup.without_repeated_passages(spark.createDataFrame(rows, DOCUMENT))
+    assert sorted((r["doc_id"], r["kept"]) for r in found.collect()) == \
+        [(1, first)] * 3 + [(2, "x y z")]
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(0)
     for size in [1, 2, 3, 10, 50, 200] * 10:
