@@ -1,8 +1,9 @@
 """Main text of web pages, found by consensus of the pages of a host.
 
-Every page scores its containers by the running text in them and votes for the path of its best
-one: tags and classes from the page's top, numbers generalised. The path that most of a host's
-pages vote for is then read from all its pages. A page without it falls back to its own best.
+Every page looks for the smallest container that still holds nearly all of its running text and
+votes for its path: tags and classes from the page's top, numbers generalised. The path that most of
+a host's pages vote for is then read from all its pages, from every container that has it. A page
+without it falls back to its own best.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ LEFT_OUT_NAMES = frozenset(
     "comments consent cookie cookies disqus footer form masthead menu nav navbar navigation "
     "newsletter notice notices popup promo promoted related replies reply share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW = frozenset("script style template textarea title".split())
 
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)([^>]*)>|!--|[!?][^>]*>)")
@@ -46,6 +48,7 @@ class Element:
     left_out: bool
     in_link: bool
     parent: Element | None = None
+    titled: bool = False
     score: float = 0.0
     blocks: list[int] = field(default_factory=list)
 
@@ -69,6 +72,8 @@ class Page:
     def __init__(self, source: str) -> None:
         self.blocks: list[str] = []
         self.containers: list[Element] = []
+        self._places: list[tuple[Element, float]] = []
+        self._headings: dict[int, str] = {}
         self._pieces: list[str] = []
         self._linked = 0
         top = Element("", "", False, False)
@@ -76,21 +81,31 @@ class Page:
         self.containers.append(top)
         self._read(source)
         self._end_block()
+        self._fill_containers()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
         self._pieces, linked, self._linked = [], self._linked, 0
         if not text:
             return
-        within, weight = self._stack[-1], float(max(0, len(text) - 2 * linked))
-        number = len(self.blocks)
-        self.blocks.append(text)
-        while within is not None:
-            if within.tag in CONTAINERS or within.parent is None:
-                within.blocks.append(number)
-                within.score += weight
-                weight /= 2
+        within = self._stack[-1]
+        self._places.append((within, float(max(0, len(text) - 2 * linked))))
+        while within.tag in INLINE:
             within = within.parent
+        if within.tag in HEADINGS:
+            self._headings[len(self.blocks)] = within.tag
+        self.blocks.append(text)
+
+    def _fill_containers(self) -> None:
+        for i, (within, weight) in enumerate(self._places):
+            nearest = True
+            while within is not None:
+                if within.tag in CONTAINERS or within.parent is None:
+                    within.blocks.append(i)
+                    within.score += weight
+                    within.titled |= nearest and self._headings.get(i) == "h1"
+                    nearest = False
+                within = within.parent
 
     def _text(self, text: str) -> None:
         if self._stack[-1].left_out:
@@ -163,13 +178,30 @@ class Page:
         if at < len(source):
             self._text(source[at:])
 
-    def best(self, path: str | None = None) -> Element:
-        """The container with the most running text, among those of ``path`` if there are any."""
-        return max([c for c in self.containers if c.path == path] or self.containers,
-                   key=lambda c: c.score)
+    def best(self) -> Element:
+        """The smallest container with nine tenths of the running text.
+
+        An article, or a container that the title stands in directly, is not divided further.
+        """
+        best = self.containers[0]
+        for container in self.containers if best.score else ():
+            if container.score >= 0.9 * self.containers[0].score:
+                best = container
+                if best.tag == "article" or best.titled and best.tag != "body":
+                    break
+        return best
 
     def text(self, path: str | None = None) -> str:
-        return "\n".join(self.blocks[i] for i in self.best(path).blocks)
+        """All containers of ``path``, or the best one if it has none, with their headings."""
+        found = [c for c in self.containers if c.path == path and c.blocks] or [self.best()]
+        chosen = {i for container in found for i in container.blocks}
+        for i in sorted(self._headings, reverse=True):
+            if i + 1 in chosen:
+                chosen.add(i)
+        titles = [i for i, tag in self._headings.items() if tag == "h1"]
+        if chosen and not chosen.intersection(titles):
+            chosen.update([i for i in titles if i < min(chosen)][-1:])
+        return "\n".join(self.blocks[i] for i in sorted(chosen))
 
 
 def page_text(source: str | None, path: str | None = None) -> str:

@@ -109,6 +109,30 @@ def test_page_text(body, text):
     assert extraction.page_text(page(body)) == text
 
 
+LONG, SHORTER = "A long first part. " * 30, "Then a shorter one. " * 5
+
+
+@pytest.mark.parametrize("body", [
+    "<article><h1>Title</h1><section>{}</section><section>{}</section></article>",
+    "<div class='post'><h1>Title</h1><div class='lead'>{}</div><div class='rest'>{}</div></div>",
+    "<div class='top'><h1>Title</h1></div><div class='text'><p>{}</p><p>{}</p></div>",
+    "<article><header><h1>Title</h1></header><div><div>{}</div></div><div><p>{}</p></div></article>"])
+def test_all_parts_of_an_article_and_its_title_stay(body):
+    box = "<div class='box'><p>Boxed.</p></div>"
+    assert extraction.page_text(page(body.format(LONG, SHORTER) + box)) == \
+        f"Title\n{LONG.strip()}\n{SHORTER.strip()}"
+
+
+def test_every_container_of_the_path_is_read(spark):
+    part, box = "<h2>Part</h2><div class='part'><p>{}</p></div>", "<div class='box'>Boxed.</div>"
+    rows = [(i, f"http://h.example/{i}", page(part.format(LONG) + box)) for i in range(3)]
+    rows.append((3, "http://h.example/3", page(part.format(LONG) + part.format(SHORTER) + box)))
+    found = {r["page_id"]: r["text"] for r in extraction.main_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found[0] == f"Part\n{LONG.strip()}"
+    assert found[3] == f"Part\n{LONG.strip()}\nPart\n{SHORTER.strip()}"
+
+
 def test_hosts_vote_for_the_container(spark):
     story = "<div class='story{}'><p>{}</p></div><div class='box'><p>{}</p></div>"
     rows = [(i, f"http://h.example/{i}", page(story.format(i, "Long text here. " * 9, "Short.")))
