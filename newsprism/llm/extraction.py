@@ -33,6 +33,12 @@ LEFT_OUT_NAMES = frozenset(
     "comments consent cookie cookies disqus footer form masthead menu nav navbar navigation "
     "newsletter notice notices popup promo promoted related replies reply share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+# Words that may stand beside those in a name, as in "site-footer" or "comment-list". Any other
+# word gives the name another sense: "no-sidebar" and "main-nav-layout" name whole pages.
+BESIDE_NAMES = frozenset(
+    "area bar block bottom box buttons container global inner items left links list main page posts "
+    "primary right secondary section site slot stories top wrapper".split())
+NEVER_BY_NAME = frozenset("article body html main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW = frozenset("script style template textarea title".split())
 
@@ -48,16 +54,24 @@ class Element:
     left_out: bool
     in_link: bool
     parent: Element | None = None
+    named: Element | None = None  # the nearest one, from itself upwards, that its name leaves out
     titled: bool = False
     score: float = 0.0
     blocks: list[int] = field(default_factory=list)
 
 
-def _is_left_out(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in LEFT_OUT or tag == "header" and "article" not in parent.path:
-        return True
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    return any(name in LEFT_OUT_NAMES for name in re.split(r"[\s_-]+", names.lower()))
+def _is_left_out(tag: str, parent: Element) -> bool:
+    return tag in LEFT_OUT or tag == "header" and "article" not in parent.path
+
+
+def _has_left_out_name(tag: str, attributes: str) -> bool:
+    if not attributes or tag in NEVER_BY_NAME:
+        return False
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = {word for word in re.split(r"[\d_-]+", name) if word}
+        if words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | BESIDE_NAMES:
+            return True
+    return False
 
 
 def _path(tag: str, attributes: str, parent: Element) -> str:
@@ -96,8 +110,34 @@ class Page:
             self._headings[len(self.blocks)] = within.tag
         self.blocks.append(text)
 
+    def _left_out_by_name(self) -> set[int]:
+        """The elements that go by their names.
+
+        One that holds most of the running text is the page's frame and stays, unless the title and
+        some text stand outside all such elements: then it is a long sidebar or discussion.
+        """
+        held: dict[int, float] = {}
+        title = text = False
+        for i, (within, weight) in enumerate(self._places):
+            if within.named is None:
+                title |= self._headings.get(i) == "h1"
+                text |= i not in self._headings and weight > 0
+            element = within.named
+            while element is not None:
+                held[id(element)] = held.get(id(element), 0.0) + weight
+                element = element.parent.named
+        most = sum(weight for _, weight in self._places) / 2
+        return {element for element, weight in held.items() if title and text or weight <= most}
+
     def _fill_containers(self) -> None:
+        gone = self._left_out_by_name()
         for i, (within, weight) in enumerate(self._places):
+            element = within.named
+            while element is not None and id(element) not in gone:
+                element = element.parent.named
+            if element is not None:
+                self._headings.pop(i, None)
+                continue
             nearest = True
             while within is not None:
                 if within.tag in CONTAINERS or within.parent is None:
@@ -132,13 +172,15 @@ class Page:
                     break
         parent = self._stack[-1]
         if tag in INLINE:
-            self._stack.append(Element(tag, parent.path, parent.left_out
-                                       or bool(attributes) and _is_left_out(tag, attributes, parent),
-                                       parent.in_link or tag == "a", parent))
+            self._stack.append(Element(tag, parent.path,
+                                       parent.left_out or _has_left_out_name(tag, attributes),
+                                       parent.in_link or tag == "a", parent, parent.named))
             return
         element = Element(tag, _path(tag, attributes, parent),
-                          parent.left_out or _is_left_out(tag, attributes, parent),
-                          parent.in_link, parent)
+                          parent.left_out or _is_left_out(tag, parent),
+                          parent.in_link, parent, parent.named)
+        if _has_left_out_name(tag, attributes):
+            element.named = element
         self._stack.append(element)
         if tag in CONTAINERS and not element.left_out:
             self.containers.append(element)

@@ -133,6 +133,17 @@ def test_every_container_of_the_path_is_read(spark):
     assert found[3] == f"Part\n{LONG.strip()}\nPart\n{SHORTER.strip()}"
 
 
+@pytest.mark.parametrize("frame", [
+    "<body class='has-sidebar'>{}</body>", "<div class='content no-sidebar'>{}</div>",
+    "<div id='main-nav-layout'>{}</div>", "<div class='widget'><div class='form'>{}</div></div>",
+    "<main class='social'>{}</main>"])
+def test_names_of_frames_leave_the_page_whole(frame):
+    body = (f"<div class='site-nav'>Menu</div><div class='story'>{ARTICLE}</div>"
+            "<div class='sidebar-right'><p>More.</p></div><div id='site-footer'>f</div>")
+    assert extraction.page_text(f"<html>{frame.format(body)}</html>") == \
+        "A & b\nFirst text, with bold and a link.\nSecond."
+
+
 def test_hosts_vote_for_the_container(spark):
     story = "<div class='story{}'><p>{}</p></div><div class='box'><p>{}</p></div>"
     rows = [(i, f"http://h.example/{i}", page(story.format(i, "Long text here. " * 9, "Short.")))
