@@ -1,7 +1,9 @@
 import hashlib
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -87,6 +89,51 @@ def test_target_text_loses_less(spark):
     assert (found[500]["n_tokens"], found[500]["score"], found[501]["score"]) == (0, None, None)
 
 
+@pytest.mark.parametrize("block_words", [1 << 22, 100])
+def test_losses_match_counted_word_pairs(spark, monkeypatch, block_words):
+    monkeypatch.setattr(loss_scoring, "BLOCK_WORDS", block_words)
+    rows = odd_documents()
+    good = set(range(0, 60, 2))
+
+    def pairs(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+|[\x00-\x08\x0E-\x1F!-/:-@\[-`{-\x7F]+",
+                           "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
+        return list(zip([None, *words], words))
+
+    of = [[p for row in rows if row[0] in good for p in pairs(row[1])],
+          [p for row in rows for p in pairs(row[1])]]
+    counts = [(Counter(c), Counter(u for u, _ in c), Counter(w for _, w in c), len(c)) for c in of]
+    size = len(counts[1][2])
+
+    def loss(pair, both, before, word, n):
+        alone = (word[pair[1]] + 4 / size) / (n + 4)
+        return -math.log((both[pair] + 4 * alone) / (before[pair[0]] + 4))
+
+    expected = []
+    for row in rows:
+        found = [loss(p, *counts[0]) - loss(p, *counts[1]) for p in pairs(row[1])]
+        expected.append((str(row[0]), len(found), sum(found) / len(found) if found else 99))
+    got = loss_scoring.cross_entropy_difference(spark.createDataFrame(rows, DOCUMENT), spark.createDataFrame(
+        [(i, int(i in good)) for i in range(60)], "doc_id bigint, quality int")).collect()
+    got = sorted((str(i), n, 99 if x is None else x) for i, n, x in got)
+    assert [g[:2] for g in got] == [e[:2] for e in sorted(expected)]
+    assert [g[2] for g in got] == pytest.approx([e[2] for e in sorted(expected)])
+
+
+def test_shuffled_words_lose_more(spark):
+    rng = random.Random(4)
+    lines = [sentence(rng, 12) for _ in range(30)]
+    rows = [(i, " ".join(rng.choices(lines, k=8)), "", "", 0, 0) for i in range(100)]
+    for i in range(100, 200):
+        words = rows[i - 100][1].split()
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), "", "", 0, 0))
+    labels = spark.createDataFrame([(i, 1) for i in range(50)], "doc_id bigint, quality int")
+    found = {r["doc_id"]: r["score"] for r in loss_scoring.cross_entropy_difference(
+        spark.createDataFrame(rows, DOCUMENT), labels).collect()}
+    assert max(found[i] for i in range(100)) < min(found[i] for i in range(100, 200))
+
+
 def page(body: str) -> str:
     return f"<html><head><title>t</title><style>p{{}}</style></head><body>{body}</body></html>"
 
