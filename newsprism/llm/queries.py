@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table
-from newsprism.llm import (automaton_dedup, decontamination, exact_dedup, extraction, loss_scoring,
-                           minhash, mixing, quality, resharding, suffix_dedup)
+from newsprism.llm import (automaton_dedup, decontamination, exact_dedup, extraction,
+                           fill_in_middle, language_id, loss_scoring, minhash, mixing, quality,
+                           resharding, suffix_dedup, whitening)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +75,28 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = minhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the four widest directions, scaled to a deviation of one.
+
+    A deviation too large for a long is null.
+    """
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "component", "n",
+                        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                        "explained", "identity_error")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from its text."""
+    return language_id.languages(read_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, and the text that is rebuilt from the result."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored_text().cast("binary"), 256)
+                       .alias("restored_sha256"))
