@@ -11,11 +11,14 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_once(text: Column, schema: str) -> Column:
     """The object that ``text`` holds as a struct of ``schema``, null for anything else.
 
-    The text is read as the only element of an array, so whatever follows the object makes it
-    unreadable. The result is generated (one row from one row): filters on its fields then stay
-    above it and reuse the struct, where they would otherwise repeat the parse.
+    The text is read as the first of two elements of an array, of which the second holds the text's
+    hash. Anything after the object, a closing bracket included, ends the array early or adds
+    elements, so that this one is not in its place.
+    The result is generated (one row from one row): filters on its fields then stay above it and
+    reuse the struct, where they would otherwise repeat the parse.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", _STRICT)
-    is_object = text.rlike(r"^\s*\{")
-    return F.explode(F.array(F.when(is_object & (F.size(found) == 1), F.get(found, F.lit(0)))))
-
+    mark = F.xxhash64(text).cast("string")
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_hash":"'), mark, F.lit('"}]')),
+                        f"array<struct<{schema}, _hash string>>", _STRICT)
+    alone = (F.size(found) == 2) & F.get(found, F.lit(1))["_hash"].eqNullSafe(mark)
+    return F.explode(F.array(F.when(text.rlike(r"^\s*\{") & alone, F.get(found, F.lit(0)))))

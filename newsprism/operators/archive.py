@@ -1,7 +1,8 @@
 """A lasting table of articles from topic records: one row per URL, always its newest version.
 
 Versions merge: those of all records equal the merge of the versions of any split of them, in any
-order. So each micro-batch adds only its own versions, and readers merge what there is.
+order. So each micro-batch adds only its own versions, and whoever reads or compacts the table merges
+what there is.
 """
 
 from __future__ import annotations
@@ -13,6 +14,11 @@ from newsprism.sources.messages import ARTICLE_COLUMNS
 
 _CONTENT = [c for c in ARTICLE_COLUMNS if c != "url"]
 
+VERSION_SCHEMA = (
+    "url string, article struct<body:string,title:string,summary:string,region:string,"
+    "timestamp:timestamp,rawCategory:string>, place struct<broker_time:timestamp,partition:int,"
+    "offset:bigint>, deliveries bigint, first_seen timestamp, last_seen timestamp")
+
 
 def versions_of(parsed: DataFrame) -> DataFrame:
     """The newest version of each URL among decodable records (``messages.parse_records``)."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsprism.config import WEIGHT_MAX, WEIGHT_MIN
+from newsprism.sources.lasting import LastingTable
 
 
 def article_sentiment(state: DataFrame) -> DataFrame:
@@ -128,10 +131,24 @@ COUNTRY_SCHEMA = ("country string, entities array<struct<name:string,value:bigin
 
 
 def publish_report(articles: DataFrame, path: str) -> None:
-    """Write the nested report as JSON lines, one per country, replacing the previous one."""
-    country_report(entity_report(articles), articles).write.mode("overwrite").json(path)
+    """Publish the nested report as JSON lines, one per country, in place of the previous one."""
+    country_publisher(articles.sparkSession, path)(articles)
+
+
+def country_publisher(spark: SparkSession, path: str) -> Callable[..., None]:
+    """Function that publishes the nested report of ``articles`` below ``path``, again and again.
+
+    Each report is a new folder, and its readers move on to it in one step once it is complete. A
+    report of a numbered micro-batch is published once.
+    """
+    published = LastingTable(spark, path, COUNTRY_SCHEMA, "json")
+
+    def publish(articles: DataFrame, number: int | None = None) -> None:
+        number = published.latest().number + 1 if number is None else number
+        published.replace(number, country_report(entity_report(articles), articles))
+    return publish
 
 
 def published_report(spark: SparkSession, path: str) -> DataFrame:
-    """The nested report as it was published."""
-    return spark.read.schema(COUNTRY_SCHEMA).json(path)
+    """The nested report as it was last published, without rows where there was none yet."""
+    return LastingTable(spark, path, COUNTRY_SCHEMA, "json").read()

@@ -31,14 +31,18 @@ def url_partials(mentions: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(saved: DataFrame, new_mentions: DataFrame) -> DataFrame:
-    """Add newly arrived mentions to saved state; equal to the state of all mentions at once."""
-    arrivals = new_mentions.where(F.col("sentiment").isNotNull()).select(
+def arrivals(new_mentions: DataFrame) -> DataFrame:
+    """Newly arrived mentions as rows of a state that are yet to be combined."""
+    return new_mentions.where(F.col("sentiment").isNotNull()).select(
         *STATE_KEYS,
         F.col("sentiment").alias("sentiment_sum"),
         F.lit(1).cast("long").alias("mentions"),
     )
-    return combine_states(saved.select(*STATE_COLUMNS).unionByName(arrivals))
+
+
+def merge_state(saved: DataFrame, new_mentions: DataFrame) -> DataFrame:
+    """Add newly arrived mentions to saved state; equal to the state of all mentions at once."""
+    return combine_states(saved.select(*STATE_COLUMNS).unionByName(arrivals(new_mentions)))
 
 
 def combine_states(states: DataFrame) -> DataFrame:
@@ -60,6 +64,18 @@ def article_counts(state: DataFrame) -> DataFrame:
     return state.groupBy("region", "window_start", "entity").agg(F.count("url").alias("articles"))
 
 
+def window_figures(mentions: DataFrame) -> DataFrame:
+    """Per (window_start, region, entity): mentions, distinct articles and mean article sentiment.
+
+    Mentions without a URL count as mentions, but belong to no article.
+    """
+    articles = url_partials(mentions).withColumn("tone", F.when(
+        F.col("url").isNotNull(), F.col("sentiment_sum") / F.col("mentions")))
+    return articles.groupBy("window_start", "region", "entity").agg(
+        F.sum("mentions").alias("mentions"), F.count("url").alias("articles"),
+        F.avg("tone").alias("avg_sentiment"))
+
+
 def latest_window_start(mentions: DataFrame):
     """Scalar subquery: the greatest window_start of ``mentions`` (all regions)."""
     return mentions.select(F.max("window_start")).scalar()

@@ -40,17 +40,17 @@ def _reason(parsed: Column, start: Column, region: Column, entity: Column,
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *more: str) -> DataFrame:
     """Parse window lines (batch_id, file, line_no, line) into typed columns.
 
     Adds window_start, region, entity, sentiments (array<string>), urls
-    (array<string>) and reject_reason (null for a usable line).
+    (array<string>) and reject_reason (null for a usable line). ``more`` names columns to keep.
     """
     out = lines.select(
-        "batch_id", "file", "line_no",
+        "batch_id", "file", "line_no", *more,
         parse_once(F.col("line"), _LINE_SCHEMA).alias("_p"),
     ).select(
-        "batch_id", "file", "line_no", "_p",
+        "batch_id", "file", "line_no", *more, "_p",
         parse_window_time(
             F.from_json(F.col("_p.window"), "start string, end string")["start"]
         ).alias("window_start"),

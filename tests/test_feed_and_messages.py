@@ -3,6 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from newsprism.functions.strict_json import parse_once
 from newsprism.plans import feed_jobs as FJ
 from newsprism.plans import message_jobs as MJ
 from newsprism.sources import feed, messages
@@ -164,3 +165,14 @@ def test_reconciliation_publishes_what_never_arrived(spark, tmp_path, scale):
         F.current_timestamp().alias("timestamp"))
     whole = topic.select(*again.columns).unionByName(again)
     assert FJ.reconcile_export(docs, whole, str(tmp_path / "second")).count() == 0
+
+
+def test_only_whole_objects_decode(spark):
+    """Deliberately damaged topic values, made up here: text after the object makes them unreadable."""
+    good = ['{"body":"a"}', ' {"body":"a]"} ', '{"body":"a","_hash":"1"}']
+    bad = ['{"body":"a"}]', '{"body":"a"}]]', '{"body":"a"}] trailing', '{"body":"a"} x', '[{"body":"a"}]',
+           '{"body":"a"},{"body":"b"}', '{"body":"a"},{"_hash":"1"}]', '{"body":"a"', '"a"', '']
+    rows = [(i, text) for i, text in enumerate(good + bad)]
+    read = spark.createDataFrame(rows, "i int, text string").select(
+        "i", parse_once(F.col("text"), "body string").alias("p")).collect()
+    assert {r["i"] for r in read if r["p"] is not None} == set(range(len(good)))

@@ -1,3 +1,7 @@
+import datetime as dt
+import json
+import threading
+
 from pyspark.sql import functions as F
 
 from newsprism.functions.times import window_start
@@ -56,11 +60,22 @@ def test_stream_live_equals_batch_counts(spark, sf001):
     assert t.count() == expected.count()
 
 
-def test_stream_late_data_accounts_for_every_row(spark, sf001):
-    got = S.stream_late_data(spark, sf001)
-    total = got.agg(F.sum(F.col("kept") + F.col("dropped"))).first()[0]
-    timed = M.mention_unpack(spark, sf001).where(F.col("timestamp").isNotNull()).count()
-    assert total == timed
+def test_stream_late_data_follows_the_rule(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/mention_log.parquet").select("mention_id", "arrived_at")
+    m = M.mention_unpack(spark, sf001).where(F.col("timestamp").isNotNull()).join(log, "mention_id")
+    times = [r[0] for r in m.orderBy("arrived_at", "mention_id").select(
+        F.unix_micros("timestamp")).collect()]
+    mark, tally = None, {}
+    for first in range(0, len(times), 10_000):
+        batch = times[first:first + 10_000]
+        for t in batch:
+            counts = tally.setdefault(t - t % 1_800_000_000, [0, 0])
+            counts[mark is not None and t < mark] += 1
+        mark = max(batch + ([] if mark is None else [mark + 900_000_000])) - 900_000_000
+    expected = [(w, kept, dropped, w + 1_800_000_000 <= mark) for w, (kept, dropped) in tally.items()]
+    assert any(row[2] for row in expected)
+    got = S.stream_late_data(spark, sf001).withColumn("window_start", F.unix_micros("window_start"))
+    assert_same_rows(rows_of_spark(got), rows_of_python(expected))
 
 
 def test_stream_approx_distinct_within_bounds(spark, sf001):
@@ -136,9 +151,99 @@ def test_article_archive_keeps_the_newest_version(spark, sf001):
 
 def test_replayed_batch_leaves_the_archive_as_it_was(spark, sf001, tmp_path):
     parsed = messages.parse_records(spark.read.parquet(f"{sf001}/feed_topic.parquet"))
-    add = S.archive_batches(str(tmp_path))
-    add(parsed, 0)
-    once = rows_of_spark(archive.archive(spark.read.parquet(f"{tmp_path}/versions")))
-    add(parsed, 0)
-    again = rows_of_spark(archive.archive(spark.read.parquet(f"{tmp_path}/versions")))
-    assert_same_rows(again, once)
+    for _ in range(2):
+        S.archive_batches(spark, str(tmp_path))(parsed, 0)
+        table = S.archive_table(spark, str(tmp_path))
+        assert len(table.latest().parts) == 1
+        rows = rows_of_spark(archive.archive(table.read()))
+    assert_same_rows(rows, rows_of_spark(archive.archive(archive.versions_of(parsed))))
+
+
+def test_archive_stays_compact(spark, sf001, tmp_path):
+    """Forty micro-batches with the same articles leave few parts, mostly with one row for a URL."""
+    parsed = messages.parse_records(spark.read.parquet(f"{sf001}/feed_topic.parquet"))
+    small = spark.createDataFrame(parsed.where("url is not null and reject_reason is null")
+                                  .limit(5).collect(), parsed.schema)
+    for epoch in range(40):
+        S.archive_batches(spark, str(tmp_path))(small, epoch)   # a new writer, as after a restart
+    table = S.archive_table(spark, str(tmp_path))
+    assert len(table.latest().parts) <= 12
+    urls = small.select("url").distinct().count()
+    assert table.read().count() <= 12 * urls
+    assert {r["deliveries"] for r in archive.archive(table.read()).collect()} >= {40}
+
+
+def test_late_mentions_are_counted_one_by_one(spark, sf0001, tmp_path):
+    """Made-up articles: fifty mentions come two hours late, one comes late into an open window."""
+    def record(offset, time, body):
+        return (bytes(json.dumps({"body": body, "title": "", "summary": "", "region": "united states",
+                                  "timestamp": f"2018-08-06 {time}", "rawCategory": "", "url": "u"}),
+                      "utf-8"), 0, offset)
+    batches = [[record(0, "12:40:00", "Velmora won.")],
+               [record(1, "10:00:00", "Velmora won. " * 50), record(2, "12:20:00", "Velmora lost."),
+                record(3, "12:31:00", "Velmora lost.")]]
+    topic = spark.read.parquet(f"{sf0001}/news_messages.parquet").limit(1)
+    rows = [(None, value, "news", part, offset, dt.datetime(2018, 8, 6, 13, k), 0)
+            for k, batch in enumerate(batches) for value, part, offset in batch]
+    table = spark.createDataFrame(rows, topic.schema)
+    glob, _ = S.replay.stage_by_group(table.withColumn("k", F.minute("timestamp")), "k",
+                                      str(tmp_path / "source"))
+    records = S.file_stream(spark, glob, table.schema)
+    out = S.run_window_stream(spark, records, load_resources(
+        spark, sf0001, ("stop_words", "lexicon", "negators")), str(tmp_path))
+    late = {r["epoch"]: r["late_mentions"] for r in spark.read.parquet(out["late"]).collect()}
+    assert late[0] == 0 and late[1] == 50
+
+
+def test_window_history_counts_retried_batches_once(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/window_lines.parquet")
+    distinct = lines.dropDuplicates(["batch_id", "line"])
+    assert distinct.count() < lines.count()
+    figures = {}
+    for r in window_lines.unzip_lines(distinct).where("sentiment is not null").collect():
+        figures.setdefault((r.window_start, r.region, r.entity), []).append((r.url, r.sentiment))
+    expected = []
+    for key, mentions in figures.items():
+        by_url = {}
+        for url, sentiment in mentions:
+            by_url.setdefault(url, []).append(sentiment)
+        tones = [sum(v) / len(v) for url, v in by_url.items() if url is not None]
+        expected.append((*key, len(mentions), len(tones), sum(tones) / len(tones) if tones else None))
+    assert_same_rows(rows_of_spark(S.window_history(spark, sf001, 150)), rows_of_python(expected))
+
+
+def test_readers_never_meet_half_a_report(spark, tmp_path):
+    """A reader polls while the report is published twenty times: each time it is one whole report."""
+    path, seen, errors, done = str(tmp_path), [], [], threading.Event()
+    publish = rpt.country_publisher(spark, path)
+
+    def articles(k):
+        return spark.createDataFrame([(f"r{i}", "e", f"u{k}", float(k), 1) for i in range(5)],
+                                     "region string, entity string, url string, sentiment double, "
+                                     "mentions bigint")
+
+    def poll():
+        while not done.is_set():
+            try:
+                rows = rpt.published_report(spark, path).collect()
+                seen.append((len(rows), len({r["entities"][0]["avg_sentiment"] for r in rows})))
+            except Exception as error:
+                errors.append(error)
+
+    publish(articles(0))
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for k in range(1, 21):
+        publish(articles(k))
+    done.set()
+    reader.join()
+    assert not errors and len(seen) > 3 and set(seen) == {(5, 1)}
+
+
+def test_replayed_lines_leave_the_rolling_report_as_it_was(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/window_lines.parquet")
+    first, second = (window_lines.parse_lines(lines.where(c)) for c in ("batch_id <= 40", "batch_id > 40"))
+    for parsed, epoch in ((first, 0), (first, 0), (second, 1), (first, 0), (second, 1)):
+        S.rolling_report_batches(spark, str(tmp_path))(parsed, epoch)   # each time after a restart
+    report = rpt.entity_report(S.reported_articles(S.report_state(spark, str(tmp_path))))
+    assert_same_rows(rows_of_spark(report), rows_of_spark(R.entity_report(spark, sf001)))
