@@ -66,15 +66,15 @@ def test_stream_late_data_follows_the_rule(spark, sf001):
     times = [r[0] for r in m.orderBy("arrived_at", "mention_id").select(
         F.unix_micros("timestamp")).collect()]
     mark, tally = None, {}
-    for first in range(0, len(times), 10_000):
-        batch = times[first:first + 10_000]
+    for first in range(0, len(times), 2_000):
+        batch = times[first:first + 2_000]
         for t in batch:
             counts = tally.setdefault(t - t % 1_800_000_000, [0, 0])
             counts[mark is not None and t < mark] += 1
         mark = max(batch + ([] if mark is None else [mark + 900_000_000])) - 900_000_000
     expected = [(w, kept, dropped, w + 1_800_000_000 <= mark) for w, (kept, dropped) in tally.items()]
     assert any(row[2] for row in expected)
-    got = S.stream_late_data(spark, sf001).withColumn("window_start", F.unix_micros("window_start"))
+    got = S.stream_late_data(spark, sf001, 2_000).withColumn("window_start", F.unix_micros("window_start"))
     assert_same_rows(rows_of_spark(got), rows_of_python(expected))
 
 
