@@ -47,9 +47,20 @@ STAGES = [
 ]
 
 
+# Most bytes of rows that a Python worker gets at once. Workers are used again by later stages and
+# keep the memory of their largest step, so steps are small.
+BATCH_BYTES = 8 << 20
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table after all stages, each written and read again."""
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), "corpus")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, tables_dir), "corpus")
+    finally:
+        spark.conf.set(setting, before)
     return docs
