@@ -85,12 +85,6 @@ def polarity_sql(res: LanguageResources, text: str = "text", lang: str = "lang")
     return tx.polarity(tx.words(text), lambda t: res.lexicon_value_sql(t, lang), negators)
 
 
-def pooled_polarity_column(res: LanguageResources, text: str = "text") -> Column:
-    """Polarity from one lexicon shared by all languages (no negation)."""
-    return F.expr(tx.polarity(tx.words(text), res.pooled_value_sql,
-                              "cast(array() as array<string>)"))
-
-
 def sentence_polarity(sentence_rows: DataFrame, res: LanguageResources) -> DataFrame:
     return sentence_rows.withColumn("polarity", F.expr(polarity_sql(res)))
 

@@ -182,14 +182,6 @@ def category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("_s").alias("avg_sentiment"))
 
 
-def model_sentence_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentences scored by one language-independent analyser (pooled lexicon, no negation)."""
-    res = _res(spark, tables_dir, ("lexicon",))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
-    s = tx.sentences(a)
-    return s.select(*KEYS, "sentence_idx", tx.pooled_polarity_column(res).alias("polarity"))
-
-
 def mention_udtf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored mentions through the SQL table function, called laterally on each decoded record."""
     import uuid

@@ -85,15 +85,6 @@ class LanguageResources:
         return _listed_only(token, listed,
                             f"try_element_at(try_element_at({self.lexicon_sql()}, {lang}), {token})")
 
-    def pooled_value_sql(self, token: str) -> str:
-        """Mean value of a token over the languages that list it, null if none does."""
-        pooled: dict[str, list[int]] = {}
-        for entries in self.lexicon.values():
-            for t, v in entries.items():
-                pooled.setdefault(t, []).append(v)
-        body = ", ".join(f"{lit(t)}, {round(sum(v) / len(v))}" for t, v in sorted(pooled.items()))
-        return _listed_only(token, pooled, f"try_element_at(map({body}), {token})")
-
     def gazetteer_patterns(self) -> dict[str, str]:
         """Per language, one regex matching any known name, longest names first.
 
