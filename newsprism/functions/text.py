@@ -53,29 +53,48 @@ def sentence_parts(clean: str) -> str:
     return f"split({clean}, {lit(SENTENCE_BOUNDARY)}, -1)"
 
 
+# Lengths are added up in blocks of so many.
+OFFSET_BLOCK = 64
+
+
+def _running(lengths: str, start: str) -> str:
+    """``start``, then with each length added but the last; every step copies what there is."""
+    return (f"aggregate({lengths}, named_struct('pos', {start}, 'starts', cast(array() as array<int>)), "
+            f"(acc, n) -> named_struct('pos', acc.pos + n, 'starts', concat(acc.starts, array(acc.pos))), "
+            f"acc -> acc.starts)")
+
+
+def starts_of(lengths: str) -> str:
+    """Start offsets of consecutive pieces with the given lengths (array<int>).
+
+    First each block of pieces gets its start, then each piece within its block, so that a text of
+    many thousand pieces takes time in proportion to their number.
+    """
+    size = OFFSET_BLOCK
+    blocks = (f"transform(sequence(0, (size(l) + {size - 1}) div {size}), "
+              f"b -> slice(l, cast(b * {size} + 1 AS int), {size}))")
+    totals = "transform(bs, b -> aggregate(b, 0, (a, n) -> a + n))"
+    inner = (f"transform(array({blocks}), bs -> flatten(zip_with(bs, {_running(totals, '0')}, "
+             f"(b, s) -> {_running('b', 's')})))[0]")
+    return f"transform(array({lengths}), l -> {inner})[0]"
+
+
 def part_starts(parts: str, separator_len: int = 1) -> str:
     """Start offsets of consecutive parts joined by a separator of ``separator_len`` characters."""
-    return (
-        f"aggregate({parts}, named_struct('pos', 0, 'starts', cast(array() as array<int>)), "
-        f"(acc, p) -> named_struct('pos', acc.pos + length(p) + {separator_len}, "
-        f"'starts', concat(acc.starts, array(acc.pos))), acc -> acc.starts)"
-    )
+    return starts_of(f"transform({parts}, p -> length(p) + {separator_len})")
 
 
 def match_starts(text: str, pattern: str) -> str:
     """Start offsets of the successive non-overlapping matches of ``pattern`` in ``text``.
 
-    The gaps between matches come from splitting on the same pattern, so the
-    offset of match k is the length of everything before it.
+    The gaps between matches come from splitting on the same pattern. Gaps and matches alternate, so
+    every second start is that of a match.
     """
     p = lit(pattern)
-    return (
-        f"aggregate(zip_with(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0), "
-        f"(g, m) -> named_struct('g', length(g), 'm', length(m))), "
-        f"named_struct('pos', 0, 'starts', cast(array() as array<int>)), "
-        f"(acc, x) -> if(x.m IS NULL, acc, named_struct('pos', acc.pos + x.g + x.m, "
-        f"'starts', concat(acc.starts, array(acc.pos + x.g)))), acc -> acc.starts)"
-    )
+    lengths = (f"flatten(zip_with(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0), "
+               f"(g, m) -> array(length(g), coalesce(length(m), 0))))")
+    return (f"transform(array({starts_of(lengths)}), s -> transform(filter(sequence(1, size(s)), "
+            f"i -> i % 2 = 0 AND i < size(s)), i -> element_at(s, i)))[0]")
 
 
 def matches_with_starts(text: str, pattern: str) -> str:

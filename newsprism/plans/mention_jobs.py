@@ -94,6 +94,11 @@ def heavy_hitter_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_hitters(mention_unpack(spark, tables_dir))
 
 
+def publisher_slant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who writes how about whom: each publisher's coverage of an entity beside all others'."""
+    return cov.publisher_slant(mention_unpack(spark, tables_dir))
+
+
 def window_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed windows that late mentions change: their figures as published and as they should be."""
     return cov.restatements(ml.unpack(_log(spark, tables_dir), "arrived_at"))
@@ -280,3 +285,17 @@ SELECT window_start, region, entity, CAST(sum(late) AS BIGINT) AS late_mentions,
        avg(s) FILTER (WHERE url IS NOT NULL) AS avg_sentiment
 FROM u GROUP BY window_start, region, entity HAVING sum(late) > 0
 """
+
+PUBLISHER_SLANT_SQL = f"""
+WITH p AS (
+  SELECT *, regexp_replace(lower(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's')), '^www\\.', '') AS publisher
+  FROM ({MENTION_UNPACK_SQL})
+), t AS (
+  SELECT publisher, entity, url, avg(sentiment) AS tone FROM p WHERE publisher != ''
+  GROUP BY publisher, entity, url
+), k AS (SELECT DISTINCT publisher, entity FROM t)
+SELECT k.publisher, k.entity,
+       count(*) FILTER (t.publisher = k.publisher), avg(tone) FILTER (t.publisher = k.publisher),
+       count(*) FILTER (t.publisher != k.publisher), avg(tone) FILTER (t.publisher != k.publisher)
+FROM k JOIN t ON k.entity = t.entity GROUP BY k.publisher, k.entity
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("late_arrivals", M.late_arrivals, M.LATE_ARRIVALS_SQL),
     ("window_restatement", M.window_restatement, M.WINDOW_RESTATEMENT_SQL),
     ("coverage_rollup", M.coverage_rollup, M.COVERAGE_ROLLUP_SQL),
+    ("publisher_slant", M.publisher_slant, M.PUBLISHER_SLANT_SQL),
 ]
 
 
@@ -158,3 +159,11 @@ def test_spelling_variants_get_the_most_frequent_name(spark):
     m = spark.createDataFrame(rows, "region string, entity string, url string, sentiment double, "
                                     "timestamp timestamp")
     assert [tuple(r) for r in cov.merge_names(m).collect()] == [("peru", "Velmora", 3, 4, 3, 0.5)]
+
+
+def test_publisher_is_the_host(spark):
+    urls = {"https://WWW.News.example/a?b": "news.example", "http://a.example": "a.example",
+            "x://www.www.b#c/d": "www.b", "no scheme": "", "http:///path": "", "http://www.": "", None: None}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(
+        "url", cov.publisher_of(F.col("url"))).collect()
+    assert {r[0]: r[1] for r in rows} == urls

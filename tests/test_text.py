@@ -1,6 +1,8 @@
 import collections
 import datetime as dt
+import itertools
 import math
+import time
 
 import pytest
 import regex
@@ -242,3 +244,17 @@ def test_any_of_takes_the_longest_word_that_fits():
     pattern = regex.compile(text.any_of(words) + r"(?!\p{L})")
     assert pattern.findall("Velmora do Sul, Velmora do Sulo, V. Velmor Orr Orre") == [
         "Velmora do Sul", "Velmora", "V.", "Velmor", "Orre"]
+
+
+def test_offsets_of_many_parts(spark):
+    """Offsets equal plain running sums, and take about twice the time for twice the parts."""
+    from newsprism.functions import text as rules
+    seconds = []
+    for n in (0, 1, 63, 64, 65, 5_000, 100_000, 200_000):
+        lengths = [i % 7 for i in range(n)]
+        rows = spark.createDataFrame([(lengths,)], "l array<int>").select(F.expr(rules.starts_of("l")))
+        began = time.time()
+        got = rows.first()[0]
+        seconds.append(time.time() - began)
+        assert got == [0, *itertools.accumulate(lengths)][:n]
+    assert seconds[-1] < 3.5 * seconds[-2] + 1
