@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.config import scratch_dir
-from newsprism.operators import analyser
+from newsprism.operators import analyser, tagger
 from newsprism.operators import text as tx
 from newsprism.plans.text_jobs import KEYS, articles
 from newsprism.sources.resources import load_resources
@@ -59,3 +59,41 @@ def model_sentence_polarity(spark: SparkSession, tables_dir: str, saved: str | N
     rows = tx.sentences(articles(spark, tables_dir).select(*KEYS, "body", "lang"))
     model = None if saved is None else PipelineModel.load(saved)
     return analyser.with_polarity(rows, model).select(*KEYS, "sentence_idx", "polarity")
+
+
+# Of each language's known names, every fifth is withheld from training and tagging.
+WITHHELD_NAMES = 5
+
+
+def name_discovery(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Names that trained taggers find in all articles, and whether the gazetteer has them.
+
+    ``work/taggers`` keeps the taggers; ``work/found`` says for each language how many occurrences of
+    names withheld from training there are, and how many of them were found.
+    """
+    work = work or scratch_dir(spark, "name-discovery")
+    bodies = articles(spark, tables_dir).select(*KEYS, "body", "lang")
+    res = load_resources(spark, tables_dir, ("gazetteer",))
+    ordered = {lang: sorted(n for n in names if n) for lang, names in res.gazetteer.items()}
+    withheld = {lang: set(names[WITHHELD_NAMES - 1::WITHHELD_NAMES]) for lang, names in ordered.items()}
+    shown = {lang: [n for n in names if n not in withheld[lang]] for lang, names in ordered.items()}
+
+    common = tagger.common_words(bodies)
+    tagger.trained(bodies, shown, common).write.parquet(os.path.join(work, "taggers"))
+    models = spark.read.parquet(os.path.join(work, "taggers"))
+    tagger.tagged(bodies, tagger.tagger_factory(models, common)).write.parquet(
+        os.path.join(work, "mentions"))
+    mentions = spark.read.parquet(os.path.join(work, "mentions"))
+
+    hidden = spark.createDataFrame([(lang, n) for lang, names in withheld.items() for n in sorted(names)],
+                                   "lang string, name string")
+    sought = tx.gazetteer_matches(bodies, res).join(hidden, ["lang", "name"])
+    hits = mentions.select(*KEYS, "start", F.col("entity").alias("name"), F.lit(1).alias("hit"))
+    sought.join(hits, [*KEYS, "start", "name"], "left").groupBy("lang").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count("hit").alias("found")).write.parquet(
+        os.path.join(work, "found"))
+
+    names = spark.createDataFrame([(lang, n, True) for lang, known in ordered.items() for n in known],
+                                  "lang string, entity string, listed boolean")
+    return mentions.join(names, ["lang", "entity"], "left").select(
+        *KEYS, "start", "lang", "entity", F.coalesce("listed", F.lit(False)).alias("known"))
