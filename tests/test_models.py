@@ -40,3 +40,29 @@ def test_nothing_to_learn_from(spark, rows):
     scored = spark.createDataFrame(rows, "text string, polarity double")
     assert analyser.train(scored) is None
     assert {r["polarity"] for r in analyser.with_polarity(scored, None).collect()} <= {0.0}
+
+
+def test_taggers_find_names_withheld_from_them(spark, tmp_path):
+    d, work = tables_dir("sf0.01"), str(tmp_path / "work")
+    mentions = MD.name_discovery(spark, d, work).collect()
+    total = spark.read.parquet(os.path.join(work, "found")).agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("found").alias("found")).first()
+    assert total["occurrences"] >= 500 and total["found"] >= 0.5 * total["occurrences"]
+
+    known = {}
+    for r in T.entity_gazetteer(spark, d).collect():
+        known.setdefault((r["partition"], r["offset"]), []).append((r["start"], r["name"]))
+    names = {(r["lang"], r["name"]) for r in spark.read.parquet(f"{d}/gazetteer.parquet").collect()}
+    bodies = {(r["partition"], r["offset"]): (r["lang"], r["body"]) for r in T.articles(spark, d).collect()}
+    met, equal, by_body, ends = 0, 0, {}, {}
+    for r in sorted(mentions, key=lambda r: (r["partition"], r["offset"], r["start"])):
+        key, end = (r["partition"], r["offset"]), r["start"] + len(r["entity"])
+        assert bodies[key][1][r["start"]:end].replace("\r", " ").replace("\n", " ") == r["entity"]
+        assert r["known"] == ((r["lang"], r["entity"]) in names)
+        assert r["start"] >= ends.get(key, 0)
+        ends[key] = end
+        over = [m for m in known.get(key, []) if m[0] < end and r["start"] < m[0] + len(m[1])]
+        met, equal = met + bool(over), equal + ((r["start"], r["entity"]) in over)
+        by_body.setdefault(bodies[key], {}).setdefault(key, []).append((r["start"], r["entity"]))
+    assert equal >= 0.8 * met > 0
+    assert all(len({tuple(m) for m in copies.values()}) == 1 for copies in by_body.values())
