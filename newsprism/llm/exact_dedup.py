@@ -9,7 +9,7 @@ chained in their bucket and told apart by their bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.llm.storage import stored
@@ -59,13 +59,15 @@ def bucket_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> list[tu
     return sorted(buckets, key=lambda b: b[1] << (64 - b[0]))
 
 
-def _directory_slots(spark: SparkSession, directory: list[tuple[int, int]]
-                     ) -> tuple[int, DataFrame]:
-    """The global depth, and for each prefix of that many bits the bucket that owns it."""
+def _with_bucket(rows: DataFrame, directory: list[tuple[int, int]]) -> DataFrame:
+    """Adds the ``bucket`` that owns each row's key: the directory has it by the key's first bits."""
     depth = max(bits for bits, _ in directory)
+    if not depth:
+        return rows.withColumn("bucket", F.lit(0))
     slots = [((first << (depth - bits)) + i, bucket)
              for bucket, (bits, first) in enumerate(directory) for i in range(1 << (depth - bits))]
-    return depth, spark.createDataFrame(slots, "slot bigint, bucket int")
+    slots = rows.sparkSession.createDataFrame(slots, "slot bigint, bucket int")
+    return rows.join(slots, _first_bits("key", depth) == F.col("slot")).drop("slot")
 
 
 def build_index(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +84,7 @@ def build_index(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFr
     keys = stored(entries.groupBy("key").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("keep_id"),
         F.min("text_sha256").alias("text_sha256")), "exact-keys")
-    depth, slots = _directory_slots(docs.sparkSession, bucket_directory(keys, bucket_keys))
+    directory = bucket_directory(keys, bucket_keys)
     # A key of one row has one text. Only the others' texts are read again and compared.
     shared = keys.where("n > 1").select(F.col("key").alias("shared_key"))
     compared = (docs.select("doc_id", text.alias("text"))
@@ -96,8 +98,7 @@ def build_index(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFr
     chain = F.row_number().over(Window.partitionBy("key").orderBy("text_sha256"))
     chained = (alone.withColumn("chain", F.lit(1))
                .unionByName(compared.withColumn("chain", chain)))
-    index = stored(chained.join(slots, _first_bits("key", depth) == F.col("slot")).drop("slot")
-                   .repartitionByRange("bucket", "key")
+    index = stored(_with_bucket(chained, directory).repartitionByRange("bucket", "key")
                    .sortWithinPartitions("bucket", "key", "chain"), "exact-index")
     return entries, index
 
