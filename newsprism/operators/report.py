@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.config import WEIGHT_MAX, WEIGHT_MIN
+from newsprism.operators.numbering import number_within
 from newsprism.sources.lasting import LastingTable
 
 
@@ -70,9 +71,8 @@ def country_report(report: DataFrame, articles: DataFrame) -> DataFrame:
 
 def article_drilldown(articles: DataFrame) -> DataFrame:
     """Number each entity's articles from 1 in ascending URL order."""
-    w = Window.partitionBy("region", "entity").orderBy(F.col("url").asc_nulls_last())
-    return articles.select(
-        "region", "entity", F.row_number().over(w).alias("rank"), "url", "sentiment")
+    return number_within(articles, ["region", "entity"], F.col("url").asc_nulls_last(), "rank").select(
+        "region", "entity", "rank", "url", "sentiment")
 
 
 def _escaped(text: F.Column) -> F.Column:
@@ -88,17 +88,19 @@ def entity_summary_text(report: DataFrame, articles: DataFrame) -> DataFrame:
 
     An article without a URL still gets its link.
     """
-    link = F.concat(F.lit('<a href="'), _escaped(F.coalesce("url", F.lit(""))),
-                    F.lit('">Notícia '), F.col("rank").cast("string"),
-                    F.lit("</a> - Sentiment: "), F.col("sentiment").cast("string"))
-    links = (article_drilldown(articles).select("region", "entity", "rank", link.alias("link"))
-             .groupBy(F.col("region").alias("_region"), F.col("entity").alias("_entity"))
-             .agg(F.array_sort(F.collect_list(F.struct("rank", "link"))).alias("links")))
+    def link(article: F.Column, place: F.Column) -> F.Column:
+        return F.concat(article["opening"], (place + 1).cast("string"),
+                        F.lit("</a> - Sentiment: "), article["sentiment"].cast("string"))
+
+    opening = F.concat(F.lit('<a href="'), _escaped(F.coalesce("url", F.lit(""))), F.lit('">Notícia '))
+    in_order = F.struct(F.col("url").isNull().alias("last"), "url", opening.alias("opening"), "sentiment")
+    links = articles.groupBy(F.col("region").alias("_region"), F.col("entity").alias("_entity")).agg(
+        F.transform(F.array_sort(F.collect_list(in_order)), link).alias("links"))
     summary = F.concat(
         F.lit('<div class="tooltip-title">'), _escaped(F.col("entity")),
         F.lit("</div>Count: &nbsp;&nbsp;"), F.col("value").cast("string"),
         F.lit("<br>Average sentiment: &nbsp;&nbsp;"), F.col("avg_sentiment").cast("string"),
-        F.lit("<br>"), F.array_join("links.link", "<br>"))
+        F.lit("<br>"), F.array_join("links", "<br>"))
     return (report.join(links, F.col("region").eqNullSafe(F.col("_region"))
                         & F.col("entity").eqNullSafe(F.col("_entity")))
             .select("region", "entity", F.col("value").alias("articles"), summary.alias("summary")))

@@ -2,8 +2,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsprism.operators import report as rpt
+from newsprism.operators.numbering import number_within
 from newsprism.operators import windows as win
 from newsprism.plans import rollup_jobs as R
 from newsprism.sources import window_lines as wl
@@ -139,3 +141,13 @@ def test_state_merge_any_split(spark, sf0001):
         saved = win.url_partials(mentions.where(F.col("batch_id") <= split))
         merged = win.merge_state(saved, mentions.where(F.col("batch_id") > split))
         assert_same_rows(rows_of_spark(merged), whole)
+
+
+def test_numbers_within_groups_that_span_partitions(spark):
+    rows = [("hot", (i * 7919) % 4001) for i in range(4001)]
+    rows += [(key, i) for key in (None, "a", "z") for i in (3, None, 1)] + [("one", 5)]
+    numbered = number_within(spark.createDataFrame(rows, "key string, value int"), ["key"],
+                             F.col("value").asc_nulls_last(), "place")
+    expected = [("hot", i, i + 1) for i in range(4001)] + [("one", 5, 1)]
+    expected += [(key, *pair) for key in (None, "a", "z") for pair in ((1, 1), (3, 2), (None, 3))]
+    assert_same_rows(rows_of_spark(numbered), expected)
