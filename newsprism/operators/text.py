@@ -290,8 +290,7 @@ def entity_positions(valid_mentions: DataFrame, keys: Sequence[str]) -> DataFram
 
 def lexicon_coverage(articles: DataFrame, res: LanguageResources) -> DataFrame:
     """Per language: body tokens, tokens in the lexicon and distinct lexicon tokens seen."""
-    toks = articles.where(F.col("body").isNotNull()).select(
-        "lang", F.expr(tx.words("body")).alias("_t"))
+    toks = articles.where(F.col("body").isNotNull()).withColumn("_t", F.expr(tx.words("body")))
     matched = toks.select(
         "lang", F.size("_t").alias("_n"),
         F.expr(f"filter(_t, t -> {res.lexicon_value_sql('t')} IS NOT NULL)").alias("_m"))
@@ -314,14 +313,13 @@ def lexicon_gaps(articles: DataFrame, res: LanguageResources) -> DataFrame:
     A sentence counts once for a word, however often it holds it. Only sentences with a word of
     the lexicon have a polarity to average.
     """
-    lexicon = (f"map_keys(coalesce(try_element_at({res.lexicon_sql()}, lang), "
-               f"cast(map() as map<string,int>)))")
-    known = [f"coalesce(try_element_at({words}, lang), cast(array() as array<string>))"
-             for words in (res.stop_words_sql(), res.negators_sql())]
-    rows = sentence_polarity(sentences(articles), res).select(
-        "lang", "polarity", F.expr(tx.words("text")).alias("_words")).select(
-        "lang", F.expr(f"if(arrays_overlap(_words, {lexicon}), polarity, null)").alias("_scored"),
-        F.explode(F.expr(f"array_except(_words, concat({lexicon}, {', '.join(known)}))")
+    value = res.lexicon_value_sql("t")
+    known = ", ".join(f"coalesce(try_element_at({words}, lang), cast(array() as array<string>))"
+                      for words in (res.stop_words_sql(), res.negators_sql()))
+    rows = sentence_polarity(sentences(articles), res).withColumn(
+        "_words", F.expr(tx.words("text"))).select(
+        "lang", F.expr(f"if(exists(_words, t -> {value} IS NOT NULL), polarity, null)").alias("_scored"),
+        F.explode(F.expr(f"array_except(filter(_words, t -> {value} IS NULL), concat({known}))")
                   ).alias("token"))
     return rows.groupBy("lang", "token").agg(
         F.count(F.lit(1)).alias("sentences"), F.count("_scored").alias("scored_sentences"),

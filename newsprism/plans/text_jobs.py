@@ -16,6 +16,7 @@ from newsprism.config import scratch_dir, use_utc
 from newsprism.operators import report as rpt
 from newsprism.operators import text as tx
 from newsprism.operators import windows as win
+from newsprism.operators.matched_resources import with_resources
 from newsprism.functions.times import window_start
 from newsprism.sources import feed
 from newsprism.sources import messages as msg
@@ -23,6 +24,9 @@ from newsprism.sources.resources import LanguageResources, load_resources
 
 KEYS = ["partition", "offset"]
 
+# The resources that tell and score mentions.
+TERMS = ("stop_words", "lexicon", "negators")
+
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded topic records of kept regions with their analysis language."""
@@ -50,51 +54,49 @@ def entity_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.gazetteer_matches(a, res).select(*KEYS, "start", "name")
 
 
-def _candidates(spark, tables_dir):
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
-    return tx.entity_candidates(tx.sentences(a))
+def _filtered_candidates(spark, tables_dir):
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang"), ("stop_words",))
+    return tx.filter_entities(tx.entity_candidates(tx.sentences(a)), res)
 
 
 def entity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("stop_words",))
-    return tx.filter_entities(_candidates(spark, tables_dir), res).select(
+    return _filtered_candidates(spark, tables_dir).select(
         *KEYS, "start", "entity", "valid")
 
 
 def sentence_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("lexicon", "negators"))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang"), ("lexicon", "negators"))
     return tx.sentence_polarity(tx.sentences(a), res).select(*KEYS, "sentence_idx", "polarity")
 
 
 def mention_sentence_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("stop_words",))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang")
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang"), ("stop_words",))
     return tx.assign_sentences(tx.article_mentions(a, res)).select(*KEYS, "start", "sentence_idx")
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang", "url", "region", "timestamp")
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang", "url", "region", "timestamp"), TERMS)
     return tx.mention_sentiment(a, res).select(
         *KEYS, "start", "entity", "sentiment", "url", "region", "timestamp")
 
 
 def entity_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("stop_words",))
-    valid = tx.filter_entities(_candidates(spark, tables_dir), res).where("valid")
-    return tx.entity_positions(valid, KEYS)
+    return tx.entity_positions(_filtered_candidates(spark, tables_dir).where("valid"), KEYS)
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _res(spark, tables_dir, ("lexicon",))
-    return tx.lexicon_coverage(articles(spark, tables_dir), res)
+    return tx.lexicon_coverage(*with_resources(
+        spark, tables_dir, articles(spark, tables_dir).select("body", "lang"), ("lexicon",)))
 
 
 def lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the sentiment lexicon lacks, for those who extend it."""
-    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    return tx.lexicon_gaps(articles(spark, tables_dir).select(*KEYS, "body", "lang"), res)
+    return tx.lexicon_gaps(*with_resources(
+        spark, tables_dir, articles(spark, tables_dir).select(*KEYS, "body", "lang"), TERMS))
 
 
 def window_table(mentions: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def feed_to_report(spark: SparkSession, tables_dir: str, work: str | None = None
     work = work or scratch_dir(spark, "feed-to-report")
     docs = read_table(spark, tables_dir, "feed_docs")
     feed.rejects(docs).write.parquet(os.path.join(work, "rejects"))
-    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    a = msg.route(feed.flatten(docs)).select("_id", "body", "lang", "url", "region", "timestamp")
+    a, res = with_resources(spark, tables_dir, msg.route(feed.flatten(docs)).select(
+        "_id", "body", "lang", "url", "region", "timestamp"), TERMS)
     return publish_from_mentions(tx.mention_sentiment(a, res), work)
 
 
@@ -151,8 +153,8 @@ def entity_report_by_language(spark: SparkSession, tables_dir: str) -> DataFrame
     It covers the windows that ``messages_to_report`` keeps. An article seen in several regions of
     a language counts once. The windows are written first, so that texts are analysed once.
     """
-    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang", "url", "timestamp")
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang", "url", "timestamp"), TERMS)
     pooled = [F.sum("sentiment_sum").alias("sentiment_sum"), F.sum("mentions").alias("mentions"),
               F.sum("scored_mentions").alias("scored_mentions")]
     windows = os.path.join(scratch_dir(spark, "report-by-language"), "windows")
@@ -172,8 +174,8 @@ def entity_report_by_language(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw category and region: articles with mentions, mentions, mean article sentiment."""
-    res = _res(spark, tables_dir, ("stop_words", "lexicon", "negators"))
-    a = articles(spark, tables_dir).select(*KEYS, "body", "lang", "region", "rawCategory")
+    a, res = with_resources(spark, tables_dir, articles(spark, tables_dir).select(
+        *KEYS, "body", "lang", "region", "rawCategory"), TERMS)
     m = tx.mention_sentiment(a, res)
     per_article = m.groupBy("rawCategory", "region", *KEYS).agg(
         F.count(F.lit(1)).alias("_n"), F.avg("sentiment").alias("_s"))

@@ -1,5 +1,6 @@
 import collections
 import datetime as dt
+import functools
 import itertools
 import math
 import time
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from newsprism.functions import text
 from newsprism.operators import text as tx
+from newsprism.operators.matched_resources import (MatchedResources, match_resources,
+                                                  with_resources)
 from newsprism.plans import feed_jobs as FJ
 from newsprism.plans import message_jobs as MJ
 from newsprism.plans import text_jobs as T
@@ -258,3 +261,28 @@ def test_offsets_of_many_parts(spark):
         seconds.append(time.time() - began)
         assert got == [0, *itertools.accumulate(lengths)][:n]
     assert seconds[-1] < 3.5 * seconds[-2] + 1
+
+
+@pytest.mark.parametrize("job", [
+    "sentence_polarity", "mention_sentiment", "entity_filter", "mention_sentence_asof",
+    "lexicon_coverage", "lexicon_gaps"])
+def test_joined_resources_give_what_literals_give(spark, sf0001, monkeypatch, job):
+    expected = rows_of_spark(getattr(T, job)(spark, sf0001))
+    monkeypatch.setattr(T, "with_resources", functools.partial(with_resources, limit=0))
+    assert expected
+    assert_same_rows(rows_of_spark(getattr(T, job)(spark, sf0001)), expected)
+
+
+def test_lexicon_of_a_million_rows(spark):
+    bodies = [(1, "Good Word7 now. Not good.", "en"), (2, None, "en"), (3, "", "en"),
+              (4, "Good", "pt"), (5, "Good Word7 now. Not good.", "en"), (6, "Plain text", "en")]
+    lexicon = spark.range(1_000_000).select(
+        F.lit("en").alias("lang"), F.concat(F.lit("filler"), F.col("id")).alias("token"),
+        F.lit(1).alias("polarity_milli")).union(
+        spark.createDataFrame([("en", "good", 800)], "lang string, token string, polarity_milli int"))
+    negators = spark.createDataFrame([("en", "not")], "lang string, word string")
+    articles = match_resources(spark.createDataFrame(bodies, "id int, body string, lang string"),
+                               {"lexicon": lexicon, "negators": negators})
+    scored = tx.sentence_polarity(tx.sentences(articles), MatchedResources())
+    assert sorted((r["id"], r["sentence_idx"], r["polarity"]) for r in scored.collect()) == [
+        (1, 0, 0.8), (1, 1, -0.4), (4, 0, 0.0), (5, 0, 0.8), (5, 1, -0.4), (6, 0, 0.0)]
