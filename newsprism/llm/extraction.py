@@ -4,13 +4,18 @@ Every page looks for the smallest container that still holds nearly all of its r
 votes for its path: tags and classes from the page's top, numbers generalised. The path that most of
 a host's pages vote for is then read from all its pages, from every container that has it. A page
 without it falls back to its own best.
+
+The host's pages also decide about running text beside that container, such as a lead paragraph: where
+it changes from page to page it belongs to the article, where pages repeat it, it is part of their
+frame. Beside an ``article`` element nothing is taken.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from hashlib import blake2b
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -33,11 +38,13 @@ LEFT_OUT_NAMES = frozenset(
     "comments consent cookie cookies disqus footer form masthead menu nav navbar navigation "
     "newsletter notice notices popup promo promoted related replies reply share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
-# Words that may stand beside those in a name, as in "site-footer" or "comment-list". Any other
-# word gives the name another sense: "no-sidebar" and "main-nav-layout" name whole pages.
+# Words that may stand beside those in a name, as in "site-footer" or "comment-list". With any other
+# word, as in "comment-thread", the name counts only for elements with less than half of the text.
 BESIDE_NAMES = frozenset(
     "area bar block bottom box buttons container global inner items left links list main page posts "
     "primary right secondary section site slot stories top wrapper".split())
+# Words that give a name another sense: "no-sidebar" and "main-nav-layout" name whole pages.
+OTHER_SENSE = frozenset("free has layout no with without".split())
 NEVER_BY_NAME = frozenset("article body html main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW = frozenset("script style template textarea title".split())
@@ -55,6 +62,7 @@ class Element:
     in_link: bool
     parent: Element | None = None
     named: Element | None = None  # the nearest one, from itself upwards, that its name leaves out
+    loosely: bool = False  # its name has words beside those that are known
     titled: bool = False
     score: float = 0.0
     blocks: list[int] = field(default_factory=list)
@@ -64,14 +72,19 @@ def _is_left_out(tag: str, parent: Element) -> bool:
     return tag in LEFT_OUT or tag == "header" and "article" not in parent.path
 
 
-def _has_left_out_name(tag: str, attributes: str) -> bool:
+def _left_out_name(tag: str, attributes: str) -> str | None:
+    """"known" or "loose" for an element whose name says that it holds no article text."""
     if not attributes or tag in NEVER_BY_NAME:
-        return False
+        return None
+    loose = None
     for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
         words = {word for word in re.split(r"[\d_-]+", name) if word}
-        if words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | BESIDE_NAMES:
-            return True
-    return False
+        if words & LEFT_OUT_NAMES:
+            if words <= LEFT_OUT_NAMES | BESIDE_NAMES:
+                return "known"
+            if not words & OTHER_SENSE:
+                loose = "loose"
+    return loose
 
 
 def _path(tag: str, attributes: str, parent: Element) -> str:
@@ -88,6 +101,8 @@ class Page:
         self.containers: list[Element] = []
         self._places: list[tuple[Element, float]] = []
         self._headings: dict[int, str] = {}
+        self._paths: list[str] = []
+        self._left: set[int] = set()
         self._pieces: list[str] = []
         self._linked = 0
         top = Element("", "", False, False)
@@ -108,18 +123,25 @@ class Page:
             within = within.parent
         if within.tag in HEADINGS:
             self._headings[len(self.blocks)] = within.tag
+        self._paths.append(within.path)
         self.blocks.append(text)
 
     def _left_out_by_name(self) -> set[int]:
         """The elements that go by their names.
 
         One that holds most of the running text is the page's frame and stays, unless the title and
-        some text stand outside all such elements: then it is a long sidebar or discussion.
+        some text stand outside all such elements: then it is a long sidebar or discussion. A name
+        with unknown words doesn't tell as much, so its element stays in either case.
         """
         held: dict[int, float] = {}
+        loosely = set()
         title = text = False
         for i, (within, weight) in enumerate(self._places):
-            if within.named is None:
+            known = within.named
+            while known is not None and known.loosely:
+                loosely.add(id(known))
+                known = known.parent.named
+            if known is None:
                 title |= self._headings.get(i) == "h1"
                 text |= i not in self._headings and weight > 0
             element = within.named
@@ -127,7 +149,8 @@ class Page:
                 held[id(element)] = held.get(id(element), 0.0) + weight
                 element = element.parent.named
         most = sum(weight for _, weight in self._places) / 2
-        return {element for element, weight in held.items() if title and text or weight <= most}
+        return {element for element, weight in held.items()
+                if weight <= most or title and text and element not in loosely}
 
     def _fill_containers(self) -> None:
         gone = self._left_out_by_name()
@@ -137,6 +160,7 @@ class Page:
                 element = element.parent.named
             if element is not None:
                 self._headings.pop(i, None)
+                self._left.add(i)
                 continue
             nearest = True
             while within is not None:
@@ -173,14 +197,15 @@ class Page:
         parent = self._stack[-1]
         if tag in INLINE:
             self._stack.append(Element(tag, parent.path,
-                                       parent.left_out or _has_left_out_name(tag, attributes),
+                                       parent.left_out or _left_out_name(tag, attributes) == "known",
                                        parent.in_link or tag == "a", parent, parent.named))
             return
         element = Element(tag, _path(tag, attributes, parent),
                           parent.left_out or _is_left_out(tag, parent),
                           parent.in_link, parent, parent.named)
-        if _has_left_out_name(tag, attributes):
-            element.named = element
+        name = _left_out_name(tag, attributes)
+        if name:
+            element.named, element.loosely = element, name == "loose"
         self._stack.append(element)
         if tag in CONTAINERS and not element.left_out:
             self.containers.append(element)
@@ -233,10 +258,27 @@ class Page:
                     break
         return best
 
-    def text(self, path: str | None = None) -> str:
-        """All containers of ``path``, or the best one if it has none, with their headings."""
+    def _beside(self, found: list[Element]) -> dict[int, str]:
+        """Blocks of running text outside the containers ``found``, with their paths."""
+        if any(container.tag == "article" for container in found):
+            return {}
+        inside = {i for container in found for i in container.blocks}
+        return {i: self._paths[i] for i, (_, weight) in enumerate(self._places)
+                if weight > 0 and i not in inside and i not in self._left and i not in self._headings}
+
+    def texts_beside(self) -> list[tuple[str, str]]:
+        """(path, text) of the running text beside the best container."""
+        return [(path, self.blocks[i]) for i, path in self._beside([self.best()]).items()]
+
+    def text(self, path: str | None = None, beside: Iterable[str] = ()) -> str:
+        """All containers of ``path``, or the best one if it has none, with their headings.
+
+        Running text outside them is added where it has one of the paths ``beside``.
+        """
         found = [c for c in self.containers if c.path == path and c.blocks] or [self.best()]
         chosen = {i for container in found for i in container.blocks}
+        if beside:
+            chosen.update(i for i, at in self._beside(found).items() if at in beside)
         for i in sorted(self._headings, reverse=True):
             if i + 1 in chosen:
                 chosen.add(i)
@@ -246,29 +288,56 @@ class Page:
         return "\n".join(self.blocks[i] for i in sorted(chosen))
 
 
-def page_text(source: str | None, path: str | None = None) -> str:
-    return Page(source).text(path) if source else ""
+def page_text(source: str | None, path: str | None = None, beside: Iterable[str] = ()) -> str:
+    return Page(source).text(path, beside) if source else ""
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big",
+                          signed=True)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The container path that most pages of each host vote for, as (host, path)."""
+    """What the pages of each host agree on, as (host, path, beside).
+
+    ``path`` is the container path that most pages vote for. ``beside`` are the paths of running text
+    next to it that mostly differs between pages; equal pages count as one there, and what only one
+    page has decides nothing.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [Page(source.as_py()).best() if source.is_valid else None
-                    for source in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array([b.path if b and b.score else None for b in best], pa.string()),
-                pa.array([b.score if b else 0.0 for b in best], pa.float64())],
-                names=["host", "path", "score"])
-
-    votes = pages.select(_host(), "html").mapInArrow(vote, "host string, path string, score double")
-    first = Window.partitionBy("host").orderBy(F.desc("n"), F.desc("score"), "path")
-    return (votes.dropna().groupBy("host", "path")
-            .agg(F.count("*").alias("n"), F.round(F.sum("score")).alias("score"))
-            .withColumn("place", F.row_number().over(first))
+            rows = []
+            for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
+                source = source.as_py()
+                page = Page(source) if source else None
+                best = page.best() if page else None
+                if host is None or not best or not best.score:
+                    continue
+                rows.append((host, best.path, best.score, None, None))
+                beside = page.texts_beside()
+                whole = _digest(source) if beside else None
+                rows += [(host, path, 0.0, _digest(text), whole) for path, text in beside]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(
+                    zip(*rows) if rows else [[]] * 5,
+                    (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64()))],
+                names=["host", "path", "score", "text", "page"])
+
+    votes = stored(
+        pages.select(_host(), "html").mapInArrow(
+            vote, "host string, path string, score double, text long, page long")
+        .groupBy("host", "path", "text", "page")
+        .agg(F.count("*").alias("n"), F.sum("score").alias("score")), "host-votes")
+    first = Window.partitionBy("host").orderBy(F.desc("n"), F.desc(F.round("score")), "path")
+    main = (votes.where("text IS NULL").withColumn("place", F.row_number().over(first))
             .where("place = 1").select("host", "path"))
+    beside = (votes.where("text IS NOT NULL").groupBy("host", "path", "text")
+              .agg(F.count("*").alias("n")).groupBy("host", "path")
+              .agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
+              .where("texts > 1 AND 2 * texts > n")
+              .groupBy("host").agg(F.collect_list("path").alias("beside")))
+    return main.join(beside, "host", "left")
 
 
 def _host():
@@ -286,12 +355,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     paths = stored(host_paths(pages), "host-paths")
     with_path = pages.select("page_id", "url", "html", _host()).join(
-        paths, "host", "left").select("page_id", "url", "html", "path")
+        paths, "host", "left").select("page_id", "url", "html", "path", "beside")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(source.as_py(), path.as_py())
-                     for source, path in zip(batch.column(2), batch.column(3))]
+            texts = [page_text(source.as_py(), path.as_py(), beside.as_py() or ())
+                     for source, path, beside in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())],

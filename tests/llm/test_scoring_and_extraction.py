@@ -191,6 +191,28 @@ def test_names_of_frames_leave_the_page_whole(frame):
         "A & b\nFirst text, with bold and a link.\nSecond."
 
 
+@pytest.mark.parametrize("name", [
+    "user-comments", "comment-thread", "google-ad", "ad-unit", "newsletter-signup",
+    "related-articles", "promo-card", "paywall-notice"])
+def test_boxes_inside_the_article_go_by_any_part_of_their_name(name):
+    body = f"<article>{ARTICLE}<div class='{name}'><p>Not the story.</p></div><p>Third.</p></article>"
+    assert extraction.page_text(page(body)) == \
+        "A & b\nFirst text, with bold and a link.\nSecond.\nThird."
+    frame = f"<div class='{name}'><h1>Title</h1><p>{LONG}</p></div><p>Short.</p>"
+    assert LONG.strip() in extraction.page_text(page(frame))
+
+
+def test_text_beside_the_container_stays_where_it_differs_between_pages(spark):
+    body = ("<h1>Title {0}</h1><p class='lead'>Lead {0}.</p><div class='text'><p>{1}</p></div>"
+            "<div class='end'><p>Closing words {0}.</p></div><div class='box'><p>All rights reserved.</p>"
+            "</div><p class='more'><a href='x'>Story {0}</a></p>")
+    rows = [(i, f"http://h.example/{i}", page(body.format(max(i, 3), LONG))) for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in extraction.main_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Title {n}\nLead {n}.\n{LONG.strip()}\nClosing words {n}."
+                     for i in range(8) for n in [max(i, 3)]}
+
+
 def test_hosts_vote_for_the_container(spark):
     story = "<div class='story{}'><p>{}</p></div><div class='box'><p>{}</p></div>"
     rows = [(i, f"http://h.example/{i}", page(story.format(i, "Long text here. " * 9, "Short.")))
