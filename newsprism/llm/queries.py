@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.catalog import read_table
+from newsprism.config import scratch_dir
 from newsprism.llm import (automaton_dedup, decontamination, exact_dedup, extraction,
                            fill_in_middle, language_id, loss_scoring, minhash, mixing, quality,
                            resharding, suffix_dedup, whitening)
@@ -23,10 +24,12 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place among eight shards of near equal bytes."""
-    return resharding.reshard(read_table(spark, tables_dir, "documents")).select(
+    """Writes all documents into eight shards of near equal bytes; each one's place in these files."""
+    sharded = resharding.rewrite_shards(read_table(spark, tables_dir, "documents"),
+                                        scratch_dir(spark, "document-shards"))
+    return resharding.shard_places(sharded).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def good_text_loss(spark: SparkSession, tables_dir: str) -> DataFrame:

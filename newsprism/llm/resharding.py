@@ -3,7 +3,8 @@
 The old shards' sizes and the new shards' capacities state a flow problem: bytes that stay cost
 nothing, bytes that change their shard cost one each. Its cheapest solution says how many bytes
 go from which shard to which. Each old shard's documents are then laid end to end, long ones
-first, and cut where the flow says, so that the cuts fall between short documents.
+first, and cut where the flow says, so that the cuts fall between short documents. Shards that gain or
+lose documents are written anew.
 """
 
 from __future__ import annotations
@@ -159,7 +160,12 @@ def with_shards(docs: DataFrame, shards: int = SHARDS, old_shard: Column | None
     Each old shard's order is cut in a few places. Where they lie tells every document's shard,
     so the texts themselves are not joined or shuffled. A column ``shard`` is replaced.
     """
-    starts = (_placed(docs, shards, old_shard).groupBy("old_shard", "shard")
+    return _dealt(docs, _placed(docs, shards, old_shard), shards, old_shard)
+
+
+def _dealt(docs: DataFrame, placed: DataFrame, shards: int, old_shard: Column | None) -> DataFrame:
+    """The documents with the shard that ``placed`` has for them."""
+    starts = (placed.groupBy("old_shard", "shard")
               .agg(F.min(F.struct("length_class", "spread")).alias("start"))
               .groupBy(F.col("old_shard").alias("cut_shard"))
               .agg(F.array_sort(F.collect_list(F.struct("start", "shard"))).alias("cuts")))
@@ -172,18 +178,34 @@ def with_shards(docs: DataFrame, shards: int = SHARDS, old_shard: Column | None
                 "cuts", lambda cut: cut["start"] <= F.col("own")), -1)["shard"].alias("shard")))
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
-    """Writes the shards that gain or lose documents to ``path``; returns their numbers.
+def rewrite_shards(docs: DataFrame, path: str, shards: int = SHARDS,
+                   old_shard: Column | None = None) -> DataFrame:
+    """Writes the shards that gain or lose documents below ``path``, and returns what was written.
 
-    ``placed`` is what ``reshard`` returned for ``docs``. Each shard becomes a folder shard=N;
-    shards that keep all their documents are left where they are. doc_id must be unique.
+    Each shard becomes a folder shard=N, with the documents that ``with_shards`` puts there. Shards
+    that keep all their documents are left where they are; without ``old_shard`` the documents are in
+    no shard yet and all are written. Texts go to their folder without a shuffle.
     """
-    moved = placed.where("old_shard != shard")
-    affected = sorted({r[0] for r in moved.select(F.explode(F.array("old_shard", "shard")))
-                       .distinct().collect()})
-    to = placed.where(F.col("shard").isin(affected)).select(
-        F.col("doc_id").alias("placed_id"), "shard")
-    (docs.drop("shard").join(to, F.col("doc_id").eqNullSafe(F.col("placed_id")))
-     .drop("placed_id").repartitionByRange("shard", "doc_id")
-     .write.partitionBy("shard").parquet(path))
-    return affected
+    placed = _placed(docs, shards, old_shard)
+    dealt = _dealt(docs, placed, shards, old_shard)
+    if old_shard is not None:
+        changed = placed.where("old_shard != shard").select(
+            F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+        dealt = dealt.where(F.col("shard").isin([r["shard"] for r in changed.collect()]))
+    dealt.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def shard_places(sharded: DataFrame) -> DataFrame:
+    """One row per document of written shards: doc_id, size, text_crc32, shard and slot.
+
+    ``slot`` counts from 0 in each shard, without gaps.
+    """
+    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    rows = stored(sharded.select(
+        "doc_id", size_of(F.col("text")).alias("size"), crc.alias("text_crc32"), "shard",
+        F.shiftrightunsigned(F.xxhash64("doc_id", crc), 1).alias("spread")), "shard-rows")
+    blocks = 1 + rows.count() // BLOCK_ROWS
+    rows = rows.withColumn("block", F.shiftright(F.shiftright("spread", 32) * blocks, 31))
+    return _offsets(rows, ["shard"], ["block"], F.lit(1), "slot").select(
+        "doc_id", "size", "text_crc32", "shard", "slot")

@@ -1,11 +1,14 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from newsprism.catalog import read_table
 from newsprism.llm import mixing, resharding
+from newsprism.llm.storage import stored
 
 from tests.llm.samples import DOCUMENT, odd_documents, sentence, words_of
 
@@ -87,13 +90,51 @@ def test_transfers_move_the_fewest_bytes():
 def test_rewrite_writes_affected_shards(spark, tmp_path):
     rows = [(i, "x" * (i % 50), "a", "", 0, 0) for i in range(200)]
     docs = spark.createDataFrame(rows, DOCUMENT)
-    placed = resharding.reshard(docs, 4, F.lit(0))
     path = str(tmp_path / "shards")
-    assert resharding.rewrite_shards(docs, placed, path) == [0, 1, 2, 3]
+    written = resharding.rewrite_shards(docs, path, 4, F.lit(0))
+    assert {r["shard"] for r in written.collect()} == {0, 1, 2, 3}
     back = spark.read.parquet(path)
     assert sorted((r["doc_id"], r["text"]) for r in back.collect()) == [r[:2] for r in rows]
 
 
+def test_rewrite_leaves_unchanged_shards(spark, tmp_path):
+    # Shard 2 holds its share already; shard 0 has what shard 1 lacks.
+    rows = [(i, "x" * 9, "a", "", 0, 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    old = F.when(F.col("doc_id") < 150, 0).when(F.col("doc_id") < 200, 1).otherwise(2)
+    written = resharding.rewrite_shards(docs, str(tmp_path / "shards"), 3, old).collect()
+    assert sorted(r["doc_id"] for r in written) == list(range(200))
+    assert Counter(r["shard"] for r in written) == {0: 100, 1: 100}
+
+
+def test_places_in_written_shards(spark, tmp_path):
+    rows = odd_documents() + [(7, "same row", "a", "", 0, 0)] * 3
+    written = resharding.rewrite_shards(spark.createDataFrame(rows, DOCUMENT), str(tmp_path / "s"), 4)
+    found = resharding.shard_places(written).collect()
+    assert sorted((str(r["doc_id"]), r["size"], r["text_crc32"]) for r in found) == sorted(
+        (str(row[0]), len((row[1] or "").encode()) + 1, zlib.crc32((row[1] or "").encode()))
+        for row in rows)
+    slots = {}
+    for r in found:
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_corpus_goes_through_all_stages(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents")
+    kept = {r["doc_id"] for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stored(stage(spark, docs, sf0001), "stage")
+        assert docs.columns[:len(before.columns)] == before.columns
+        rows = docs.collect()
+        assert rows and {r["doc_id"] for r in rows} <= kept, name
+        if name in ("quality classifier", "near-duplicate removal", "benchmark decontamination"):
+            assert len({r["doc_id"] for r in rows}) < len(kept), name
+        kept = {r["doc_id"] for r in rows}
+    assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, sf0001).collect()) == sorted(
+        r["doc_id"] for r in rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENT)
     for found in (mixing.copies_taken(docs), mixing.mix_sources(docs), resharding.reshard(docs),
