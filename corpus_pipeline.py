@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsprism.catalog import read_table
+from newsprism.config import scratch_dir
 from newsprism.llm import decontamination, minhash, mixing, quality, resharding
 from newsprism.llm.storage import stored
 
@@ -34,8 +35,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Gives every document, repeats included, a place in shards of near equal bytes."""
-    return resharding.with_shards(docs)
+    """Writes all documents, repeats included, into shards of near equal bytes."""
+    return resharding.rewrite_shards(docs, scratch_dir(spark, "corpus-shards"))
 
 
 STAGES = [
