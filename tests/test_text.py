@@ -139,6 +139,12 @@ def test_udtf_equals_mention_sentiment(spark, sf001):
                      rows_of_spark(T.mention_sentiment(spark, sf001)))
 
 
+def test_udtf_works_on_each_record_by_itself(spark, sf001):
+    """No article text is shuffled, joined or repeated for its mentions."""
+    plan = T.mention_udtf(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_custom_tagger_follows_gazetteer(spark, sf001):
     res = load_resources(spark, sf001)
     got = rows_of_spark(T.mention_custom_tagger(spark, sf001).select(
