@@ -247,3 +247,14 @@ def test_replayed_lines_leave_the_rolling_report_as_it_was(spark, sf001, tmp_pat
         S.rolling_report_batches(spark, str(tmp_path))(parsed, epoch)   # each time after a restart
     report = rpt.entity_report(S.reported_articles(S.report_state(spark, str(tmp_path))))
     assert_same_rows(rows_of_spark(report), rows_of_spark(R.entity_report(spark, sf001)))
+
+
+def test_late_tally_stays_small_and_counts_a_batch_once(spark, tmp_path):
+    """Made-up mentions: twenty micro-batches leave few parts, and one that comes again adds nothing."""
+    table = S.tally_table(spark, str(tmp_path))
+    add = S.late_data_tally(table)
+    for epoch in [*range(20), 19, 3]:
+        add(spark.range(3).select(F.timestamp_seconds(F.lit(1800 * epoch)).alias("timestamp")), epoch)
+    assert len(table.latest().parts) <= 12
+    assert table.latest().notes == {"newest": 19 * 1800 * 1_000_000}
+    assert table.read().agg(F.sum("kept"), F.sum("dropped")).first()[:] == (60, 0)
