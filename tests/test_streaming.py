@@ -258,3 +258,15 @@ def test_late_tally_stays_small_and_counts_a_batch_once(spark, tmp_path):
     assert len(table.latest().parts) <= 12
     assert table.latest().notes == {"newest": 19 * 1800 * 1_000_000}
     assert table.read().agg(F.sum("kept"), F.sum("dropped")).first()[:] == (60, 0)
+
+
+def test_live_view_adds_only_the_rows_of_a_micro_batch(spark, tmp_path):
+    """Made-up counts: the view is complete after each micro-batch, while its part holds new rows only."""
+    schema = "window_start timestamp, region string, entity string, url string, n bigint"
+    table = S.LastingTable(spark, str(tmp_path), schema)
+    show = S.live_view("live_view_test", table, S._counts_by_url, lambda rows: rows)
+    for epoch, urls in enumerate((["a", "b", "c"], ["c"], ["c", "d"])):
+        show(spark.createDataFrame([(None, "r", "e", url, 1) for url in urls], schema), epoch)
+        assert table.read(table.latest().parts[-1:]).count() == len(urls)
+    assert {r["url"]: r["n"] for r in spark.table("global_temp.live_view_test").collect()} == {
+        "a": 1, "b": 1, "c": 3, "d": 1}
