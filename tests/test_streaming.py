@@ -270,3 +270,11 @@ def test_live_view_adds_only_the_rows_of_a_micro_batch(spark, tmp_path):
         assert table.read(table.latest().parts[-1:]).count() == len(urls)
     assert {r["url"]: r["n"] for r in spark.table("global_temp.live_view_test").collect()} == {
         "a": 1, "b": 1, "c": 3, "d": 1}
+
+
+def test_newest_estimate_of_a_window_wins(spark, tmp_path):
+    """Made-up estimates: the one from most records stays, also if it is the smaller one."""
+    rows = spark.createDataFrame([(None, "r", 9.0, 10), (None, "r", 8.0, 12), (None, "s", 1.0, 1)],
+                                 "window_start timestamp, region string, articles_est double, records bigint")
+    assert {(r["region"], r["articles_est"]) for r in S._newest_estimates(rows).collect()} == {
+        ("r", 8.0), ("s", 1.0)}
