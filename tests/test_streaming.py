@@ -278,3 +278,18 @@ def test_newest_estimate_of_a_window_wins(spark, tmp_path):
                                  "window_start timestamp, region string, articles_est double, records bigint")
     assert {(r["region"], r["articles_est"]) for r in S._newest_estimates(rows).collect()} == {
         ("r", 8.0), ("s", 1.0)}
+
+
+def test_window_stream_uses_all_cores_and_little_state(spark, sf0001, tmp_path):
+    """One file makes a micro-batch: its records go to all cores, its state to no more partitions."""
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    topic = spark.read.parquet(f"{sf0001}/news_messages.parquet")
+    assert S.spread(topic).rdd.getNumPartitions() == cores
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, 3 * cores)
+        with S.small_state(spark):
+            assert spark.conf.get(key) == str(cores)
+        assert spark.conf.get(key) == str(3 * cores)
+    finally:
+        spark.conf.set(key, before)
