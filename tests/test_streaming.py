@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import json
 import threading
 
@@ -293,3 +294,17 @@ def test_window_stream_uses_all_cores_and_little_state(spark, sf0001, tmp_path):
         assert spark.conf.get(key) == str(3 * cores)
     finally:
         spark.conf.set(key, before)
+
+
+def test_restarts_keep_little_state(spark, sf0001):
+    """The state of a restarted stream has no more partitions than there are cores."""
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    base, before = spark.conf.get("spark.checkpoint.dir"), spark.conf.get(key)
+    old = set(glob.glob(f"{base}/stream-restart-*"))
+    try:
+        spark.conf.set(key, 3 * cores)
+        S.stream_restart(spark, sf0001)
+    finally:
+        spark.conf.set(key, before)
+    work, = set(glob.glob(f"{base}/stream-restart-*")) - old
+    assert 0 < len(glob.glob(f"{work}/ckpt/state/0/[0-9]*")) <= cores
