@@ -49,11 +49,11 @@ def parse_lines(lines: DataFrame, *more: str) -> DataFrame:
     out = lines.select(
         "batch_id", "file", "line_no", *more,
         parse_once(F.col("line"), _LINE_SCHEMA).alias("_p"),
+    ).select(
+        "*", F.from_json(F.col("_p.window"), "start string, end string")["start"].alias("_start"),
     ).select(
         "batch_id", "file", "line_no", *more, "_p",
-        parse_window_time(
-            F.from_json(F.col("_p.window"), "start string, end string")["start"]
-        ).alias("window_start"),
+        parse_window_time(F.col("_start")).alias("window_start"),
         F.col("_p.region").alias("region"),
         F.col("_p.entity").alias("entity"),
         F.from_json(F.col("_p").getField(SENTIMENTS_FIELD), "array<string>").alias("sentiments"),

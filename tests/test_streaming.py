@@ -213,6 +213,27 @@ def test_window_history_counts_retried_batches_once(spark, sf001):
     assert_same_rows(rows_of_spark(S.window_history(spark, sf001, 150)), rows_of_python(expected))
 
 
+def test_history_keeps_a_micro_batch_with_one_job(spark, tmp_path):
+    """Made-up lines: one that a retried write repeats, and one that is cut short."""
+    line = json.dumps({"window": {"start": "2018-08-06T00:00:00.000Z", "end": "2018-08-06T00:30:00.000Z"},
+                       "region": "peru", "entity": "Velmora", "collect_list(sentiment)": ["0.5", "1.0"],
+                       "collect_list(url)": ["u", "v"]})
+    lines = spark.createDataFrame([(7, "a", 1, line), (7, "b", 1, line), (7, "a", 2, line[:90])],
+                                  "batch_id bigint, file string, line_no int, line string")
+    keep, group = S.history_batches(spark, str(tmp_path)), str(tmp_path)
+    spark.sparkContext.setJobGroup(group, "one micro-batch, which then comes again")
+    try:
+        keep(S.history_lines(lines), 0)
+        keep(S.history_lines(lines), 0)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    table = S.history_table(spark, str(tmp_path))
+    assert [tuple(r) for r in S.history_rejects(table).collect()] == [("a", 2, 7, "bad_json")]
+    assert_same_rows(rows_of_spark(S.history_figures(table)), rows_of_python(
+        [(dt.datetime(2018, 8, 6), "peru", "Velmora", 2, 2, 0.75)]))
+
+
 def test_readers_never_meet_half_a_report(spark, tmp_path):
     """A reader polls while the report is published twenty times: each time it is one whole report."""
     path, seen, errors, done = str(tmp_path), [], [], threading.Event()
